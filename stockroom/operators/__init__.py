@@ -1 +1,15 @@
 """Pure ``DataFrame -> DataFrame`` operators over a :class:`stockroom.sources.tables.Tables` bundle."""
+
+from pathlib import Path
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what query ``name`` returns over the tables registered as views.
+
+    These statements are independent restatements of each query, used to test the Spark plans.
+    """
+    for folder in (Path(__file__).parent, Path(__file__).parent.parent / "sources"):
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise KeyError(f"no reference SQL for {name!r}")
