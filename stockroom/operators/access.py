@@ -120,7 +120,7 @@ def visible_products(t: Tables, user_id: str | None, strict: bool = False) -> Da
     cats = user_category_scope(t, user_id, strict)
     if cats is None:
         return t.product_file
-    return t.product_file.join(cats, "category", "left_semi")
+    return t.product_file.join(cats, "category", "left_semi").select(*t.product_file.columns)
 
 
 def user_product_scope(t: Tables, user_id: str | None, strict: bool = False) -> DataFrame | None:
@@ -128,7 +128,7 @@ def user_product_scope(t: Tables, user_id: str | None, strict: bool = False) ->
     cats = user_category_scope(t, user_id, strict)
     if cats is None:
         return None
-    return t.product_file.join(cats, "category", "left_semi")
+    return t.product_file.join(cats, "category", "left_semi").select(*t.product_file.columns)
 
 
 def visible_store_rows(t: Tables, user_id: str | None) -> DataFrame:
