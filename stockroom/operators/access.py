@@ -81,7 +81,7 @@ def visible_stores(t: Tables, users: DataFrame | None = None) -> DataFrame:
     """
     users = grant_users(t) if users is None else users.select("user_id").distinct()
     stores = t.store_master.select("store_code", "store_name")
-    grants = t.user_store_access.join(users, "user_id", "left_semi")
+    grants = t.user_store_access.join(users, "user_id", "left_semi").select("user_id", "store_code").distinct()
     restricted = grants.join(stores, "store_code").select("user_id", "store_code", "store_name")
     free_users = users.join(grants.select("user_id"), "user_id", "left_anti")
     everything = free_users.crossJoin(_checked_broadcast(stores, MAX_BROADCAST_STORES))

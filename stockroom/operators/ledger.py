@@ -27,7 +27,10 @@ ARMS = (
     ("PURCHASE_RETURN", "purchase_return_details", ("REJECTED",)),
 )
 SOURCE_TYPES = tuple(a[0] for a in ARMS)
-ZERO = F.lit(0).cast(DEC)
+
+
+def _zero() -> Column:
+    return F.lit(0).cast(DEC)
 
 
 def _arm(df: DataFrame, source_type: str, store: str, in_qty: Column, out_qty: Column,
@@ -48,6 +51,7 @@ def _arm(df: DataFrame, source_type: str, store: str, in_qty: Column, out_qty: C
 def ledger_arms(t: Tables, date_filter: Column | None = None) -> list[DataFrame]:
     """The seven ledger arms; ``date_filter`` (on ``txn_date``) is applied inside each arm."""
     adj = F.col("adj_qty")
+    ZERO = _zero()
     arms = [
         _arm(t.purchase_rcv_details, "PURCHASE", "store_code", F.col("pur_qty"), ZERO,
              status_passes(("REJECTED", "PENDING"))),

@@ -21,7 +21,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -167,23 +168,36 @@ def write_counted(df: DataFrame, path: str, partition_by: str | None = None) ->
     return int(obs.get["rows"])
 
 
+def in_parallel(fn: Callable[[str], object], names: Iterable[str], workers: int = 4) -> dict[str, object]:
+    """Run ``fn`` for each name as concurrent Spark jobs; wait for all of them before returning or raising."""
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(names)))) as pool:
+        futures = {name: pool.submit(fn, name) for name in names}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def stage(spark: SparkSession, source: Tables, staging_dir: str, cutoffs: dict[str, object],
-          on_staged: Callable[[str], None] | None = None) -> dict[str, int]:
+          on_staged: Callable[[str], None] | None = None, workers: int = 4) -> dict[str, int]:
     """Write each table's extract under ``staging_dir/<table>`` and count its rows.
 
-    Tables are extracted one after another (a source gives no common snapshot across tables).
-    ``on_staged`` is called after each table, for progress reporting.
+    Extracts run as concurrent jobs (the source gives no common snapshot across tables anyway).
+    ``on_staged`` is called after each table, for progress reporting; if it raises, the run stops once
+    the jobs already started have finished.
     """
-    counts = {}
-    for table in ALL_TABLES:
-        counts[table] = write_counted(extract(source, table, cutoffs.get(table)), storage.join(staging_dir, table))
+    def one(table: str) -> int:
+        n = write_counted(extract(source, table, cutoffs.get(table)), storage.join(staging_dir, table))
         if on_staged is not None:
             on_staged(table)
-    return counts
+        return n
+
+    return in_parallel(one, ALL_TABLES, workers)
 
 
 def replace_master(staged: DataFrame) -> DataFrame:
-    """A master's new version: exactly the staged extract (rows gone from the source disappear)."""
+    """A master's new version: exactly the staged extract (rows gone from the source disappear).
+
+    The refresh job publishes the staged directory itself; this is the same rule as a transform.
+    """
     return staged
 
 
@@ -293,13 +307,17 @@ def refresh_all(spark: SparkSession, source: Tables, target: str, run_date, now,
 
         paths: dict[str, list[str]] = {}
         for table in MASTERS:
+            # The audited extract is the new version: move it out of staging rather than rewrite it.
             out = storage.join(attempt, "data", table)
-            replace_master(staged[table]).write.mode("overwrite").parquet(out)
+            storage.rename_own(spark, storage.join(staging, table), out, scratch)
             paths[table] = [out]
-        for table in FACTS:
+
+        def version(table: str) -> list[str]:
             out = storage.join(attempt, "data", table)
             previous = prev.paths.get(table) if prev is not None else None
-            paths[table] = fact_version(spark, table, previous, staged[table], cutoffs[table], out)
+            return fact_version(spark, table, previous, staged[table], cutoffs[table], out)
+
+        paths.update(in_parallel(version, FACTS))
 
         count_rows = spark.createDataFrame(
             [(MARK_NAMES[f], counts[f]) for f in FACTS], "table_name string, rows_synced long"

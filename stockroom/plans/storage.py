@@ -37,6 +37,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def rename_own(spark: SparkSession, src: str, dst: str, owner: "ScratchDirs") -> None:
+    """Move a directory this run created to ``dst`` (a cheap metadata operation on most file systems)."""
+    if src not in owner.created and not any(src.startswith(c + "/") for c in owner.created):
+        raise ValueError(f"refusing to move {src!r}: not created by this run")
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src!r} to {dst!r}")
+
+
 def remove_own(spark: SparkSession, path: str, owner: "ScratchDirs") -> None:
     """Recursively delete ``path``; only paths created by ``owner`` in this run may be removed."""
     if path not in owner.created:

@@ -1,0 +1,61 @@
+"""Every query with a reference statement returns exactly what DuckDB returns over the same tables."""
+
+import pytest
+
+from conftest import data_dir
+from stockroom.checking import duckdb_rows, multiset_diff, spark_rows
+from stockroom.operators import reference_sql
+from stockroom.operators.quality import IntegrityError
+from stockroom.plans import jobs
+
+QUERIES = [
+    "stock_ledger", "stock_qty", "opening_onhand", "pending_stock", "lifetime_sales", "movement_history",
+    "stock_position", "running_balance", "stock_cycles", "batch_stock_age", "stock_islands", "item_stock_age",
+    "valued_position", "listed_position", "store_report", "item_report", "batch_report", "batch_search",
+    "category_valuation", "report_reconciliation", "scoped_store_report_all_users", "allowed_stores",
+    "allowed_categories", "visible_stores", "all_stores", "all_categories", "store_grants", "category_grants",
+    "extract_master", "extract_since", "conform", "collapse_prices", "duplicate_keys", "master_integrity",
+    "constraint_violations", "price_conflicts", "status_profile", "never_extracted_rows", "shared_store_names",
+    "orphan_movements", "negative_stock_exceptions", "transfer_shortfalls", "unmatched_receipts",
+    "month_end_positions", "monthly_movement_summary",
+]
+
+# Queries that join the store and item masters by code: a repeated code must fail them.
+NEED_UNIQUE_MASTERS = {
+    "valued_position", "listed_position", "store_report", "item_report", "batch_report", "batch_search",
+    "category_valuation", "report_reconciliation", "scoped_store_report_all_users", "master_integrity",
+}
+
+
+def _check(spark, folder, name):
+    cols, got = spark_rows(getattr(jobs, name)(spark, folder))
+    want_cols, want = duckdb_rows(folder, reference_sql(name))
+    assert cols == want_cols
+    diff = multiset_diff(got, want)
+    assert not diff, diff
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_matches_reference_sql(spark, name):
+    _check(spark, data_dir("sf0.001"), name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_dirty_tables(spark, name):
+    """On tables with NULLs, repeated rows and repeated master keys."""
+    folder = data_dir("odd")
+    if name in NEED_UNIQUE_MASTERS:
+        with pytest.raises(IntegrityError):
+            getattr(jobs, name)(spark, folder).collect()
+    else:
+        _check(spark, folder, name)
+
+
+def test_ordered_reports_are_sorted(spark):
+    folder = data_dir("sf0.001")
+    rows = jobs.batch_report(spark, folder).collect()
+    keys = [(r.store_name, r.barcode, r.sal_barcode) for r in rows]
+    assert keys == sorted(keys)
+    rows = jobs.item_report(spark, folder).collect()
+    keys = [(r.store_name, r.barcode) for r in rows]
+    assert keys == sorted(keys)
