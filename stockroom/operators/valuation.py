@@ -41,18 +41,73 @@ class PositionCore:
         """``K, txn_date, net_qty``: one row per batch and day with ledger rows."""
         return self.frame.filter(F.col("txn_date").isNotNull()).select(*K, "txn_date", "net_qty")
 
+    @property
+    def summary(self) -> DataFrame:
+        """One row per batch with every report input, computed in a single chain of windows.
+
+        Columns: ``K, opening_qty, on_hand_qty, pending_qty, lt_sale_qty, moved, item_moved,
+        first_stock_date, last_stock_date, stock_age_days, item_stock_age_days``.
+
+        All windows partition by the batch or by its item, which the frame is already hash-partitioned
+        on, so there is no shuffle after the frame and no branch that would read the ledger twice:
+
+        * running balance per batch and day (ascending), and the previous day's balance;
+        * the next day at or below zero, as a running minimum in descending date order, which ends
+          the cycle starting on a day where the balance turns positive (or ``as_of`` ends it);
+        * per-batch totals over the whole partition;
+        * the item's days in stock as the union length of its batches' cycles: with cycles sorted by
+          start, each adds the days after the latest end seen before it.
+        """
+        as_of = F.lit(self.as_of)
+        batch = Window.partitionBy(*K)
+        by_date = batch.orderBy(F.col("txn_date").asc_nulls_first())
+        running = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        later = batch.orderBy(F.col("txn_date").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+        item = Window.partitionBy(*ITEM)
+        by_cycle = item.orderBy(F.col("cycle_start").asc_nulls_last(), F.col("cycle_end").asc_nulls_last(),
+                                F.col("sal_barcode"))
+        before = by_cycle.rowsBetween(Window.unboundedPreceding, -1)
+
+        bal = F.col("balance")
+        starts = (bal > 0) & F.coalesce(F.col("prev_balance") <= 0, F.lit(True))
+        start, end = F.col("cycle_start"), F.col("cycle_end")
+        seen_end = F.max("cycle_end").over(before)
+        new_days = F.greatest(F.datediff(end, F.greatest(seen_end, F.date_sub(start, 1))), F.lit(0))
+
+        x = (
+            self.frame.withColumn("balance", F.sum("net_qty").over(running))
+            .withColumn("prev_balance", F.lag("balance").over(by_date))
+            .withColumn("rn", F.row_number().over(by_date))
+            .withColumn("next_out", F.min(F.when(bal <= 0, F.col("txn_date"))).over(later))
+            .withColumn("cycle_start", F.when(starts, F.col("txn_date")))
+            .withColumn("cycle_end", F.when(starts, F.coalesce(F.col("next_out"), as_of)))
+            .withColumn("new_days", F.when(start.isNotNull(), new_days))
+        )
+        return (
+            x.select(
+                *K,
+                "rn",
+                qty(coalesce_zero(F.sum(F.when(F.col("txn_date") < as_of, F.col("net_qty"))).over(batch)))
+                .alias("opening_qty"),
+                qty(coalesce_zero(F.sum("net_qty").over(batch))).alias("on_hand_qty"),
+                qty(coalesce_zero(F.sum("pending_qty").over(batch))).alias("pending_qty"),
+                qty(coalesce_zero(F.sum("sold_qty").over(batch))).alias("lt_sale_qty"),
+                F.coalesce(F.max("moved").over(batch), F.lit(False)).alias("moved"),
+                F.coalesce(F.max("moved").over(item), F.lit(False)).alias("item_moved"),
+                F.min(start).over(batch).alias("first_stock_date"),
+                F.max(end).over(batch).alias("last_stock_date"),
+                F.sum(F.datediff(end, start) + 1).over(batch).cast("bigint").alias("stock_age_days"),
+                F.sum("new_days").over(item).cast("bigint").alias("item_stock_age_days"),
+            )
+            .filter(F.col("rn") == 1)
+            .drop("rn")
+        )
+
     @property
     def positions(self) -> DataFrame:
         """``K, opening_qty, on_hand_qty, pending_qty, lt_sale_qty, moved, item_moved``."""
-        per_batch = self.frame.groupBy(*K).agg(
-            qty(coalesce_zero(F.sum(F.when(F.col("txn_date") < F.lit(self.as_of), F.col("net_qty")))))
-            .alias("opening_qty"),
-            qty(coalesce_zero(F.sum("net_qty"))).alias("on_hand_qty"),
-            qty(coalesce_zero(F.sum("pending_qty"))).alias("pending_qty"),
-            qty(coalesce_zero(F.sum("sold_qty"))).alias("lt_sale_qty"),
-            F.coalesce(F.bool_or("moved"), F.lit(False)).alias("moved"),
-        )
-        return per_batch.withColumn("item_moved", F.max("moved").over(Window.partitionBy(*ITEM)))
+        return self.summary.select(*K, "opening_qty", "on_hand_qty", "pending_qty", "lt_sale_qty", "moved",
+                                   "item_moved")
 
     @property
     def cycles(self) -> DataFrame:
@@ -119,7 +174,10 @@ VALUED_COLUMNS = (
 def valued_rows(t: Tables, core: PositionCore, categories=None, sub_categories=None,
                 store_scope: DataFrame | None = None, product_scope: DataFrame | None = None,
                 check_masters: bool = True) -> DataFrame:
-    """Positions joined to store and item masters and priced; keeps ``item_moved`` for listing.
+    """Positions joined to store and item masters and priced.
+
+    Besides the valued columns the rows carry ``item_moved`` (for listing), the batch's
+    ``stock_age_days`` and the item's ``item_stock_age_days``.
 
     Unknown stores and items drop out (inner joins). Prices come from the collapsed price feed matched
     on ``sal_barcode`` alone; prices on the facts are ignored. ``store_scope`` and ``product_scope``
@@ -132,7 +190,7 @@ def valued_rows(t: Tables, core: PositionCore, categories=None, sub_categories=N
     items = apply_filters(items, in_list("category", categories), in_list("sub_category", sub_categories))
     prices = collapse_prices(t.product_stock).select("sal_barcode", "cpu", "mrp")
     rows = (
-        core.positions.join(stores.select("store_code", "store_name"), "store_code")
+        core.summary.join(stores.select("store_code", "store_name"), "store_code")
         .join(items.select("barcode", "user_barcode", "category", "sub_category", "item_name"), "barcode")
         .join(prices, "sal_barcode", "left")
     )
@@ -146,8 +204,11 @@ def valued_rows(t: Tables, core: PositionCore, categories=None, sub_categories=N
         gross.alias("gross_stock_qty"),
         "lt_sale_qty",
         "item_moved",
+        "stock_age_days",
+        "item_stock_age_days",
     )
-    return rows.select(*VALUED_COLUMNS[:15], *_valued_columns(), "item_moved")
+    return rows.select(*VALUED_COLUMNS[:15], *_valued_columns(), "item_moved", "stock_age_days",
+                       "item_stock_age_days")
 
 
 def listed(rows: DataFrame, always_list=()) -> DataFrame:
