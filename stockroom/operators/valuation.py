@@ -51,25 +51,27 @@ class PositionCore:
         All windows partition by the batch or by its item, which the frame is already hash-partitioned
         on, so there is no shuffle after the frame and no branch that would read the ledger twice:
 
-        * running balance per batch and day (ascending), and the previous day's balance;
-        * the next day at or below zero, as a running minimum in descending date order, which ends
-          the cycle starting on a day where the balance turns positive (or ``as_of`` ends it);
-        * per-batch totals over the whole partition;
+        * running balance per batch and day, the previous day's balance and the latest cycle start,
+          all in one ascending order; each cycle is emitted on the row that closes it;
+        * per-batch totals as a final grouping by batch (no shuffle: the frame is partitioned by item);
         * the item's days in stock as the union length of its batches' cycles: with cycles sorted by
           start, each adds the days after the latest end seen before it.
         """
         as_of = F.lit(self.as_of)
-        batch = Window.partitionBy(*K)
-        by_date = batch.orderBy(F.col("txn_date").asc_nulls_first())
+        by_date = Window.partitionBy(*K).orderBy(F.col("txn_date").asc_nulls_first())
         running = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        later = batch.orderBy(F.col("txn_date").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
         item = Window.partitionBy(*ITEM)
         by_cycle = item.orderBy(F.col("cycle_start").asc_nulls_last(), F.col("cycle_end").asc_nulls_last(),
                                 F.col("sal_barcode"))
         before = by_cycle.rowsBetween(Window.unboundedPreceding, -1)
 
-        bal = F.col("balance")
-        starts = (bal > 0) & F.coalesce(F.col("prev_balance") <= 0, F.lit(True))
+        bal, prev = F.col("balance"), F.col("prev_balance")
+        starts = (bal > 0) & F.coalesce(prev <= 0, F.lit(True))
+        # A cycle is emitted on the row that closes it: the first day at or below zero after a positive
+        # day, or the batch's last day while still positive (closed by as_of). Its start is the latest
+        # start seen so far, a running maximum in the same ascending order.
+        closes = (bal <= 0) & F.coalesce(prev > 0, F.lit(False))
+        open_at_end = (bal > 0) & F.col("next_date").isNull()
         start, end = F.col("cycle_start"), F.col("cycle_end")
         seen_end = F.max("cycle_end").over(before)
         new_days = F.greatest(F.datediff(end, F.greatest(seen_end, F.date_sub(start, 1))), F.lit(0))
@@ -77,30 +79,26 @@ class PositionCore:
         x = (
             self.frame.withColumn("balance", F.sum("net_qty").over(running))
             .withColumn("prev_balance", F.lag("balance").over(by_date))
-            .withColumn("rn", F.row_number().over(by_date))
-            .withColumn("next_out", F.min(F.when(bal <= 0, F.col("txn_date"))).over(later))
-            .withColumn("cycle_start", F.when(starts, F.col("txn_date")))
-            .withColumn("cycle_end", F.when(starts, F.coalesce(F.col("next_out"), as_of)))
+            .withColumn("next_date", F.lead("txn_date").over(by_date))
+            .withColumn("last_start", F.max(F.when(starts, F.col("txn_date"))).over(running))
+            .withColumn("cycle_start", F.when(closes | open_at_end, F.col("last_start")))
+            .withColumn("cycle_end", F.when(closes, F.col("txn_date")).when(open_at_end, as_of))
             .withColumn("new_days", F.when(start.isNotNull(), new_days))
+            .withColumn("item_days", F.sum("new_days").over(item))
+            .withColumn("item_moved", F.max("moved").over(item))
         )
-        return (
-            x.select(
-                *K,
-                "rn",
-                qty(coalesce_zero(F.sum(F.when(F.col("txn_date") < as_of, F.col("net_qty"))).over(batch)))
-                .alias("opening_qty"),
-                qty(coalesce_zero(F.sum("net_qty").over(batch))).alias("on_hand_qty"),
-                qty(coalesce_zero(F.sum("pending_qty").over(batch))).alias("pending_qty"),
-                qty(coalesce_zero(F.sum("sold_qty").over(batch))).alias("lt_sale_qty"),
-                F.coalesce(F.max("moved").over(batch), F.lit(False)).alias("moved"),
-                F.coalesce(F.max("moved").over(item), F.lit(False)).alias("item_moved"),
-                F.min(start).over(batch).alias("first_stock_date"),
-                F.max(end).over(batch).alias("last_stock_date"),
-                F.sum(F.datediff(end, start) + 1).over(batch).cast("bigint").alias("stock_age_days"),
-                F.sum("new_days").over(item).cast("bigint").alias("item_stock_age_days"),
-            )
-            .filter(F.col("rn") == 1)
-            .drop("rn")
+        # The frame is hash-partitioned by item, so this grouping by batch needs no shuffle.
+        return x.groupBy(*K).agg(
+            qty(coalesce_zero(F.sum(F.when(F.col("txn_date") < as_of, F.col("net_qty"))))).alias("opening_qty"),
+            qty(coalesce_zero(F.sum("net_qty"))).alias("on_hand_qty"),
+            qty(coalesce_zero(F.sum("pending_qty"))).alias("pending_qty"),
+            qty(coalesce_zero(F.sum("sold_qty"))).alias("lt_sale_qty"),
+            F.coalesce(F.max("moved"), F.lit(False)).alias("moved"),
+            F.coalesce(F.max("item_moved"), F.lit(False)).alias("item_moved"),
+            F.min(start).alias("first_stock_date"),
+            F.max(end).alias("last_stock_date"),
+            F.sum(F.datediff(end, start) + 1).cast("bigint").alias("stock_age_days"),
+            F.max("item_days").cast("bigint").alias("item_stock_age_days"),
         )
 
     @property
