@@ -80,11 +80,18 @@ def stock_age_quantiles(t: Tables, as_of, stores=None, accuracy: int = 10_000) -
              F.col("_q")[1].cast("bigint").alias("p90"))
 
 
-def approx_moved_batches(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct batches with a non-zero movement per store and month (HyperLogLog++)."""
+def approx_moved_batches(t: Tables, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct batches with a non-zero movement per store and month.
+
+    Uses mergeable HyperLogLog sketches (``hll_sketch_agg``): small groups are counted in the sketch's
+    exact list and set modes, large ones with a relative standard error of about ``1.04 / 2**(k/2)``
+    (0.8% at the default ``k = 14``), in a few kilobytes per group whatever its size. Partial sketches are
+    built map-side, so a store or batch with a large share of the rows costs no skewed task.
+    """
     led = stock_ledger(t).filter(F.col("txn_date").isNotNull())
     moved = (F.col("in_qty") != 0) | (F.col("out_qty") != 0)
-    batch = F.when(moved, F.xxhash64("barcode", "sal_barcode"))
+    batch = F.when(moved, F.concat_ws("\u0000", "barcode", "sal_barcode"))
     return led.groupBy("store_code", month_start().alias("month")).agg(
-        F.approx_count_distinct(batch, rsd).cast("double").alias("moved_batches")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(batch, lg_config_k)), F.lit(0))
+        .cast("double").alias("moved_batches")
     )
