@@ -23,9 +23,16 @@ ITEM = ("store_code", "barcode")
 
 
 def daily_net(t: Tables, as_of, stores=None) -> DataFrame:
-    """``K, txn_date, net_qty``: ledger rows up to ``as_of`` netted per batch and day."""
-    return ledger_upto(t, as_of, stores).groupBy(*K, "txn_date").agg(
-        F.sum(F.col("in_qty") - F.col("out_qty")).alias("net_qty")
+    """``K, txn_date, net_qty``: ledger rows up to ``as_of`` netted per batch and day.
+
+    The netted rows are hash-partitioned by item, so windows and groupings by batch or by item that
+    follow (running balances, cycles, islands, ages) need no further shuffle.
+    """
+    return (
+        ledger_upto(t, as_of, stores)
+        .groupBy(*K, "txn_date")
+        .agg(F.sum(F.col("in_qty") - F.col("out_qty")).alias("net_qty"))
+        .repartition(*ITEM)
     )
 
 

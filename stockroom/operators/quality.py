@@ -85,21 +85,27 @@ def constraint_violations(t: Tables, tables: Iterable[str] | None = None) -> Dat
 
 
 def price_conflicts(t: Tables) -> DataFrame:
-    """Batches whose raw price rows disagree on barcode, cpu or mrp (non-NULL values, exact)."""
+    """Batches whose raw price rows disagree on barcode, cpu or mrp (non-NULL values, exact).
+
+    Disagreement is ``min != max`` per column, so only the barcode count needs a distinct aggregate.
+    """
     ps = t.product_stock
+    differs = None
+    for c in ("barcode", "cpu", "mrp"):
+        d = F.min(c) != F.max(c)
+        differs = d if differs is None else differs | d
     return (
         ps.groupBy("sal_barcode")
         .agg(
             F.count("*").alias("price_rows"),
             F.count_distinct("barcode").alias("barcodes"),
-            F.count_distinct("cpu").alias("_cpus"),
-            F.count_distinct("mrp").alias("_mrps"),
             F.min("cpu").alias("min_cpu"),
             F.max("cpu").alias("max_cpu"),
             F.min("mrp").alias("min_mrp"),
             F.max("mrp").alias("max_mrp"),
+            F.coalesce(differs, F.lit(False)).alias("_differs"),
         )
-        .filter((F.col("barcodes") > 1) | (F.col("_cpus") > 1) | (F.col("_mrps") > 1))
+        .filter("_differs")
         .select("sal_barcode", "price_rows", "barcodes", "min_cpu", "max_cpu", "min_mrp", "max_mrp")
     )
 
@@ -156,24 +162,28 @@ def shared_store_names(t: Tables) -> DataFrame:
 
 
 def orphan_movements(t: Tables) -> DataFrame:
-    """Ledger movements naming a store or item missing from the masters, per movement type."""
+    """Ledger movements naming a store or item missing from the masters, per movement type.
+
+    The ledger is first reduced to one row per movement type, store and item (map-side combined), and
+    only those rows are matched against the masters, so the full ledger is never shuffled by item code.
+    """
     from stockroom.operators.ledger import stock_ledger
 
+    per_code = stock_ledger(t).groupBy("source_type", "store_code", "barcode").agg(
+        F.count("*").alias("row_count"), F.sum("in_qty").alias("in_qty"), F.sum("out_qty").alias("out_qty"))
     stores = t.store_master.select("store_code").distinct().withColumn("_store_known", F.lit(True))
     items = t.product_file.select("barcode").distinct().withColumn("_item_known", F.lit(True))
-    led = stock_ledger(t).join(stores, "store_code", "left").join(items, "barcode", "left")
+    tagged = per_code.join(stores, "store_code", "left").join(items, "barcode", "left")
     s_miss = F.col("_store_known").isNull()
     i_miss = F.col("_item_known").isNull()
-    missing = (
-        F.when(s_miss & i_miss, "both").when(s_miss, "store").when(i_miss, "item")
-    )
+    missing = F.when(s_miss & i_miss, "both").when(s_miss, "store").when(i_miss, "item")
     return (
-        led.withColumn("missing", missing)
+        tagged.withColumn("missing", missing)
         .filter(F.col("missing").isNotNull())
         .groupBy("source_type", "missing")
         .agg(
-            F.count("*").alias("row_count"),
-            F.sum("in_qty").alias("in_qty"),
-            F.sum("out_qty").alias("out_qty"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("in_qty").cast("decimal(28,4)").alias("in_qty"),
+            F.sum("out_qty").cast("decimal(28,4)").alias("out_qty"),
         )
     )
