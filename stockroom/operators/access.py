@@ -160,39 +160,46 @@ def _replace_grants(grants: DataFrame, changes: DataFrame, list_col: str, value_
     return kept.unionByName(new.select(*grants.columns))
 
 
-def set_store_grants(t: Tables, changes: DataFrame) -> DataFrame:
+def set_store_grants(t: Tables, changes: DataFrame, caller: str | None = None) -> DataFrame:
     """Replace users' store grants by the distinct codes of their new lists (``user_id, stores``).
 
     NULL or empty clears a user's grants. A NULL element or a code missing from the store master
     rejects the whole batch (:class:`GrantError`) and nothing changes. Returns the new grant table.
+    With ``caller``, raises unless that user is an administrator.
     """
+    _admin_only(t, caller)
     valid = t.store_master.select("store_code").filter(F.col("store_code").isNotNull()).distinct()
     return _replace_grants(t.user_store_access, changes, "stores", "store_code", valid, "store")
 
 
-def set_category_grants(t: Tables, changes: DataFrame) -> DataFrame:
+def set_category_grants(t: Tables, changes: DataFrame, caller: str | None = None) -> DataFrame:
     """Replace users' category grants (``user_id, categories``), validated against catalog categories."""
+    _admin_only(t, caller)
     return _replace_grants(t.user_category_access, changes, "categories", "category", catalog_categories(t),
                            "category")
 
 
-def all_stores(t: Tables) -> DataFrame:
+def all_stores(t: Tables, caller: str | None = None) -> DataFrame:
     """Every store, unscoped, sorted by name then code."""
+    _admin_only(t, caller)
     return t.store_master.select("store_code", "store_name").orderBy("store_name", "store_code")
 
 
-def all_categories(t: Tables) -> DataFrame:
+def all_categories(t: Tables, caller: str | None = None) -> DataFrame:
     """Every distinct non-NULL catalog category, unscoped, sorted."""
+    _admin_only(t, caller)
     return catalog_categories(t).orderBy("category")
 
 
-def store_grants(t: Tables) -> DataFrame:
+def store_grants(t: Tables, caller: str | None = None) -> DataFrame:
     """Every store grant, sorted by user then store."""
+    _admin_only(t, caller)
     return t.user_store_access.select("user_id", "store_code").orderBy("user_id", "store_code")
 
 
-def category_grants(t: Tables) -> DataFrame:
+def category_grants(t: Tables, caller: str | None = None) -> DataFrame:
     """Every category grant, in no particular order."""
+    _admin_only(t, caller)
     return t.user_category_access.select("user_id", "category")
 
 
@@ -210,8 +217,14 @@ def require_admin(t: Tables, caller: str) -> None:
         raise PermissionError(f"user {caller!r} is not an administrator")
 
 
-def list_users(t: Tables) -> DataFrame:
+def _admin_only(t: Tables, caller: str | None) -> None:
+    if caller is not None:
+        require_admin(t, caller)
+
+
+def list_users(t: Tables, caller: str | None = None) -> DataFrame:
     """Users sorted by email (NULL emails last)."""
+    _admin_only(t, caller)
     return t.users.select("user_id", "email").orderBy(F.asc_nulls_last("email"))
 
 

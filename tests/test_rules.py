@@ -171,3 +171,21 @@ def test_effective_stores(spark):
                                 "user_id string, request_id int, stores array<string>")
     got = {(r.user_id, r.request_id): r.stores for r in access.effective_stores(t, req).collect()}
     assert got == {("u1", 1): ["A", "B", "B"], ("u1", 2): ["A", "B"], ("u2", 1): ["C"]}
+
+
+def test_admin_functions_check_the_caller(spark):
+    t = make_tables(spark, store_master=STORES, admin_users=[{"user_id": "boss"}])
+    assert access.all_stores(t, caller="boss").count() == 3
+    with pytest.raises(PermissionError):
+        access.all_stores(t, caller="someone")
+
+
+def test_sql_views(spark):
+    from stockroom.plans.views import register_views
+
+    t = make_tables(spark, store_master=STORES, product_file=ITEMS,
+                    purchase_rcv_details=[purchase(1, "A", "I1-a", 2)])
+    names = register_views(spark, t, as_of=day(20), prefix="t_")
+    assert "t_item_report" in names
+    row = spark.sql("SELECT store_name, on_hand_stock_qty FROM t_store_report").collect()[0]
+    assert (row.store_name, row.on_hand_stock_qty) == ("Alpha", D(2))
