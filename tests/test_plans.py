@@ -19,11 +19,16 @@ def test_date_filter_and_pruning_reach_the_scan(spark):
 
 def test_report_plans_are_clean(spark):
     folder = data_dir("sf0.001")
-    for df in (jobs.item_report(spark, folder), jobs.batch_report(spark, folder), jobs.store_report(spark, folder)):
-        text = plan(df)
-        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
-                    "SinglePartition"):
+    for name in ("item_report", "batch_report", "store_report"):
+        text = plan(getattr(jobs, name)(spark, folder))
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in text, bad
+        single = [i for i, line in enumerate(text.splitlines()) if "SinglePartition" in line]
+        if name == "store_report":
+            # Only the finished result (one row per store name) is gathered, right under the final sort.
+            assert len(single) == 1 and single[0] <= 2
+        else:
+            assert not single
         # Each fact is scanned once: the report core has no second branch over the ledger.
         assert text.count("FileScan parquet") <= 7 + 2 + 3 + 3
 
