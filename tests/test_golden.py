@@ -1,4 +1,4 @@
-"""A small hand-worked case: three stores, two items, three batches, January 2024, as of the 20th.
+"""A small hand-worked case (made-up rows): three stores, two items, three batches, January 2024, as of the 20th.
 
 Every expected figure below was worked out by hand from the business rules.
 """
