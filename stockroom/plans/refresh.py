@@ -218,9 +218,6 @@ def _month_of(path: str) -> str | None:
     return name.split("=", 1)[1]
 
 
-ROWS_PER_FILE = 2_000_000
-
-
 def fact_version(spark: SparkSession, table: str, previous: list[str] | None, staged: DataFrame, cutoff,
                  out_dir: str, staged_rows: int | None = None) -> list[str]:
     """Write a fact's new version and return its month directories.
@@ -243,15 +240,10 @@ def fact_version(spark: SparkSession, table: str, previous: list[str] | None, st
         kept = read_table(spark, table, boundary).filter(F.col("txn_date") < F.lit(cutoff))
         rows = kept.unionByName(staged)
     rows = rows.withColumn(MONTH_COL, F.trunc("txn_date", "month"))
-    # Range-partition by month, item and batch: each task then holds a slice of one month (a month is
-    # split over many tasks, even a month dominated by one item), so every month gets a bounded number
-    # of files clustered by batch, which keeps row-group statistics selective.
-    # The partition count follows the staged row count (known from staging), so a small window costs
-    # no sampling pass and a first load gets files of about ROWS_PER_FILE rows.
-    parts = max(1, -(-(staged_rows or 0) // ROWS_PER_FILE)) if staged_rows is not None else None
-    cols = (MONTH_COL, "barcode", "sal_barcode", "txn_date")
-    rows = rows.repartitionByRange(parts, *cols) if parts else rows.repartitionByRange(*cols)
-    rows = rows.sortWithinPartitions(*cols)
+    # Rebalance by month: adaptive execution sizes the write tasks, splitting a month (or a key) that is
+    # too big for one task and packing small months together, so every month gets a bounded number of
+    # files; rows are then clustered by batch inside each file so row-group statistics stay selective.
+    rows = rows.hint("rebalance", MONTH_COL).sortWithinPartitions(MONTH_COL, "barcode", "sal_barcode", "txn_date")
     rows.write.mode("overwrite").partitionBy(MONTH_COL).parquet(out_dir)
     return carried + storage.list_dirs(spark, out_dir)
 
@@ -324,7 +316,7 @@ def refresh_all(spark: SparkSession, source: Tables, target: str, run_date, now,
         def version(table: str) -> list[str]:
             out = storage.join(attempt, "data", table)
             previous = prev.paths.get(table) if prev is not None else None
-            return fact_version(spark, table, previous, staged[table], cutoffs[table], out, counts[table])
+            return fact_version(spark, table, previous, staged[table], cutoffs[table], out)
 
         paths.update(in_parallel(version, FACTS))
 

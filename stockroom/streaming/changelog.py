@@ -25,8 +25,25 @@ def batch_writer(sink: str):
     return write
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless a provider was chosen.
+
+    The default provider holds all state in executor memory; state here has one entry per batch,
+    document or store-day, which outgrows memory on a large estate. A restarted query keeps the
+    provider recorded in its checkpoint.
+    """
+    current = spark.conf.get(STATE_PROVIDER, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER, ROCKSDB)
+
+
 def run_update_query(agg: DataFrame, sink: str, checkpoint: str, name: str | None = None) -> None:
     """Run an update-mode aggregation over everything available now, recording changes in ``sink``."""
+    use_rocksdb_state(agg.sparkSession)
     writer = agg.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
