@@ -52,3 +52,15 @@ def test_refresh_stream_skips_committed_extracts(spark, scratch_dir):
     assert seen == ["applied x1", "skipped x1"]
     assert refresh_stream.refresh_stream(spark, storage.join(markers, "*", "*.json"), target, ck) == []
     assert refresh.published(spark, target).seq == 1
+
+
+def test_daily_sales_stream(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    args = (pattern("sale"), storage.join(scratch_dir, "sink"), storage.join(scratch_dir, "ck"))
+    got = ledger_stream.daily_sales_stream(spark, *args)
+    sale = Tables.from_dir(spark, data_dir("sf0.001")).sale
+    want = sale.groupBy("store_code", "txn_date").agg(
+        (F.sum("sale_qty") - F.sum("rtn_qty")).cast("decimal(28,4)").alias("net_sold"), F.count("*").alias("lines"))
+    same(got, want)
+    same(ledger_stream.daily_sales_stream(spark, *args), want)
