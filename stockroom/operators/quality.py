@@ -16,34 +16,39 @@ class IntegrityError(ValueError):
     """A master has a repeated key, or a published table would get a NULL in a NOT NULL column."""
 
 
-def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
-    """``table_name, key_value, n``: non-NULL key values occurring in more than one row (exact match)."""
+def duplicate_keys(df: DataFrame, key: str, table_name: str, collation: str | None = None) -> DataFrame:
+    """``table_name, key_value, n``: non-NULL key values occurring in more than one row.
+
+    Values compare exactly by default. ``collation`` (for example ``"UTF8_LCASE_RTRIM"``) compares them
+    as a source database would that ignores case and trailing spaces.
+    """
+    k = F.col(key) if collation is None else F.collate(F.col(key), collation)
     return (
         df.filter(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("key_value"))
+        .groupBy(k.alias("key_value"))
         .agg(F.count("*").alias("n"))
         .filter(F.col("n") > 1)
         .select(F.lit(table_name).alias("table_name"), "key_value", "n")
     )
 
 
-def source_duplicate_keys(t: Tables) -> DataFrame:
+def source_duplicate_keys(t: Tables, collation: str | None = None) -> DataFrame:
     """Repeated codes in the store and item masters; any row must stop a refresh."""
-    return duplicate_keys(t.store_master, "store_code", "store_master").unionByName(
-        duplicate_keys(t.product_file, "barcode", "product_file")
+    return duplicate_keys(t.store_master, "store_code", "store_master", collation).unionByName(
+        duplicate_keys(t.product_file, "barcode", "product_file", collation)
     )
 
 
-def first_duplicate(df: DataFrame, key: str) -> str | None:
+def first_duplicate(df: DataFrame, key: str, collation: str | None = None) -> str | None:
     """One repeated non-NULL key value, or ``None``. Reads at most one result row."""
-    rows = duplicate_keys(df, key, "").select("key_value").limit(1).collect()
+    rows = duplicate_keys(df, key, "", collation).select("key_value").limit(1).collect()
     return rows[0][0] if rows else None
 
 
-def require_unique(checks: Iterable[tuple[str, DataFrame, str]]) -> None:
+def require_unique(checks: Iterable[tuple[str, DataFrame, str]], collation: str | None = None) -> None:
     """Raise :class:`IntegrityError` naming the first table (in the given order) with a repeated key."""
     for table_name, df, key in checks:
-        bad = first_duplicate(df, key)
+        bad = first_duplicate(df, key, collation)
         if bad is not None:
             raise IntegrityError(f"{table_name} has repeated {key} {bad!r}")
 

@@ -269,12 +269,14 @@ class RefreshResult:
 
 
 def refresh_all(spark: SparkSession, source: Tables, target: str, run_date, now, run_id: str | None = None,
-                overlap_days: int = 30, on_staged: Callable[[str], None] | None = None) -> RefreshResult:
+                overlap_days: int = 30, on_staged: Callable[[str], None] | None = None,
+                key_collation: str | None = None) -> RefreshResult:
     """Refresh ``target`` from ``source``: validate, stage, audit, build versions, publish in one commit.
 
     A ``run_id`` already committed is skipped (the current marks are returned), which makes replays of
     the same extract idempotent. Without ``run_id`` a fresh one is used. Raises :class:`RefreshError`
     (publishing nothing) on a repeated master key, a NULL in a NOT NULL column or any failure.
+    ``key_collation`` compares source master keys under a collation (such as ``UTF8_LCASE_RTRIM``).
     """
     check_overlap(overlap_days)
     if run_id is not None and run_id in committed_run_ids(spark, target):
@@ -284,7 +286,7 @@ def refresh_all(spark: SparkSession, source: Tables, target: str, run_date, now,
 
     try:
         require_unique([("store_master", source.store_master, "store_code"),
-                        ("product_file", source.product_file, "barcode")])
+                        ("product_file", source.product_file, "barcode")], key_collation)
     except IntegrityError as e:
         raise RefreshError(f"source masters rejected: {e}") from e
 

@@ -189,3 +189,14 @@ def test_sql_views(spark):
     assert "t_item_report" in names
     row = spark.sql("SELECT store_name, on_hand_stock_qty FROM t_store_report").collect()[0]
     assert (row.store_name, row.on_hand_stock_qty) == ("Alpha", D(2))
+
+
+def test_duplicate_keys_with_a_case_insensitive_collation(spark):
+    from pyspark.sql import functions as F
+
+    from stockroom.operators.quality import duplicate_keys
+
+    df = spark.createDataFrame([("ab",), ("AB ",), ("cd",), (None,), (None,)], "code string")
+    assert duplicate_keys(df, "code", "x").count() == 0
+    hits = duplicate_keys(df, "code", "x", collation="UTF8_LCASE_RTRIM").select(F.col("n")).collect()
+    assert [r.n for r in hits] == [2]
