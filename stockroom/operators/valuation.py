@@ -11,6 +11,7 @@ only after map-side combining, so a batch holding a large share of the sales cos
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class PositionCore:
         """``K, txn_date, net_qty``: one row per batch and day with ledger rows."""
         return self.frame.filter(F.col("txn_date").isNotNull()).select(*K, "txn_date", "net_qty")
 
-    @property
+    @cached_property
     def summary(self) -> DataFrame:
         """One row per batch with every report input, computed in a single chain of windows.
 
