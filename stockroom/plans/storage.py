@@ -7,7 +7,6 @@ and to remove the scratch directories they created themselves.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -91,8 +90,3 @@ def scratch_root(spark: SparkSession) -> str | None:
     if conf:
         return conf
     return spark.sparkContext.getCheckpointDir()
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side reads of a local path."""
-    return path[5:] if path.startswith("file:") else os.fspath(path)

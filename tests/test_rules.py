@@ -200,3 +200,15 @@ def test_duplicate_keys_with_a_case_insensitive_collation(spark):
     assert duplicate_keys(df, "code", "x").count() == 0
     hits = duplicate_keys(df, "code", "x", collation="UTF8_LCASE_RTRIM").select(F.col("n")).collect()
     assert [r.n for r in hits] == [2]
+
+
+def test_user_administration(spark):
+    users = [{"user_id": "u1", "email": "b@example.test"}, {"user_id": "u2", "email": None},
+             {"user_id": "u3", "email": "a@example.test"}]
+    t = make_tables(spark, users=users, admin_users=[{"user_id": "u3"}, {"user_id": "gone"}],
+                    user_store_access=[{"user_id": "u1", "store_code": "A"}, {"user_id": "gone", "store_code": "B"}])
+    assert [r.user_id for r in access.list_users(t).collect()] == ["u3", "u1", "u2"]
+    flags = {r.user_id: r.is_admin for r in access.is_admin(t, t.users).collect()}
+    assert flags == {"u1": False, "u2": False, "u3": True}
+    assert [r.user_id for r in access.prune_grants(t.user_store_access, t.users).collect()] == ["u1"]
+    assert [r.user_id for r in access.prune_grants(t.admin_users, t.users).collect()] == ["u3"]
