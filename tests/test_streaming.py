@@ -64,3 +64,16 @@ def test_daily_sales_stream(spark, scratch_dir):
         (F.sum("sale_qty") - F.sum("rtn_qty")).cast("decimal(28,4)").alias("net_sold"), F.count("*").alias("lines"))
     same(got, want)
     same(ledger_stream.daily_sales_stream(spark, *args), want)
+
+
+def test_change_log_snapshot(spark, scratch_dir):
+    from stockroom.streaming import changelog
+
+    paths = {f: pattern(f) for f in FACTS}
+    sink, ck = storage.join(scratch_dir, "sink"), storage.join(scratch_dir, "ck")
+    before = ledger_stream.ledger_balance_stream(spark, paths, sink, ck)
+    rows = normalise(before.collect())
+    upto = changelog.snapshot(spark, sink, ledger_stream.K, ["stock_qty"], ledger_stream.BALANCE_SCHEMA)
+    assert upto is not None
+    after = changelog.current(spark, sink, ledger_stream.K, ["stock_qty"], ledger_stream.BALANCE_SCHEMA)
+    assert not multiset_diff(normalise(after.collect()), rows)
