@@ -47,7 +47,8 @@ class PositionCore:
         """One row per batch with every report input, computed in a single chain of windows.
 
         Columns: ``K, opening_qty, on_hand_qty, pending_qty, lt_sale_qty, moved, item_moved,
-        first_stock_date, last_stock_date, stock_age_days, item_stock_age_days``.
+        first_stock_date, last_stock_date, stock_age_days, item_stock_age_days, last_sale_date`` (the
+        last day with net units sold).
 
         All windows partition by the batch or by its item, which the frame is already hash-partitioned
         on, so there is no shuffle after the frame and no branch that would read the ledger twice:
@@ -100,6 +101,7 @@ class PositionCore:
             F.max(end).alias("last_stock_date"),
             F.sum(F.datediff(end, start) + 1).cast("bigint").alias("stock_age_days"),
             F.max("item_days").cast("bigint").alias("item_stock_age_days"),
+            F.max(F.when(F.col("sold_qty") > 0, F.col("txn_date"))).alias("last_sale_date"),
         )
 
     @property
@@ -176,7 +178,7 @@ def valued_rows(t: Tables, core: PositionCore, categories=None, sub_categories=N
     """Positions joined to store and item masters and priced.
 
     Besides the valued columns the rows carry ``item_moved`` (for listing), the batch's
-    ``stock_age_days`` and the item's ``item_stock_age_days``.
+    ``stock_age_days``, the item's ``item_stock_age_days`` and the batch's ``last_sale_date``.
 
     Unknown stores and items drop out (inner joins). Prices come from the collapsed price feed matched
     on ``sal_barcode`` alone; prices on the facts are ignored. ``store_scope`` and ``product_scope``
@@ -205,9 +207,10 @@ def valued_rows(t: Tables, core: PositionCore, categories=None, sub_categories=N
         "item_moved",
         "stock_age_days",
         "item_stock_age_days",
+        "last_sale_date",
     )
     return rows.select(*VALUED_COLUMNS[:15], *_valued_columns(), "item_moved", "stock_age_days",
-                       "item_stock_age_days")
+                       "item_stock_age_days", "last_sale_date")
 
 
 def listed(rows: DataFrame, always_list=()) -> DataFrame:

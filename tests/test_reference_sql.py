@@ -12,7 +12,7 @@ QUERIES = [
     "stock_ledger", "stock_qty", "opening_onhand", "pending_stock", "lifetime_sales", "movement_history",
     "stock_position", "running_balance", "stock_cycles", "batch_stock_age", "stock_islands", "item_stock_age",
     "valued_position", "listed_position", "store_report", "item_report", "batch_report", "batch_search",
-    "category_valuation", "report_reconciliation", "scoped_store_report_all_users", "allowed_stores",
+    "category_valuation", "dead_stock", "report_reconciliation", "scoped_store_report_all_users", "allowed_stores",
     "allowed_categories", "visible_stores", "all_stores", "all_categories", "store_grants", "category_grants",
     "extract_master", "extract_since", "conform", "collapse_prices", "duplicate_keys", "master_integrity",
     "constraint_violations", "price_conflicts", "status_profile", "never_extracted_rows", "shared_store_names",
@@ -23,7 +23,7 @@ QUERIES = [
 # Queries that join the store and item masters by code: a repeated code must fail them.
 NEED_UNIQUE_MASTERS = {
     "valued_position", "listed_position", "store_report", "item_report", "batch_report", "batch_search",
-    "category_valuation", "report_reconciliation", "scoped_store_report_all_users", "master_integrity",
+    "category_valuation", "dead_stock", "report_reconciliation", "scoped_store_report_all_users", "master_integrity",
 }
 
 
