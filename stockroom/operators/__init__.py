@@ -3,7 +3,7 @@
 from pathlib import Path
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating what query ``name`` returns over the tables registered as views.
 
     These statements are independent restatements of each query, used to test the Spark plans.
@@ -12,4 +12,4 @@ def reference_sql(name: str) -> str:
         path = folder / f"{name}.sql"
         if path.exists():
             return path.read_text()
-    raise KeyError(f"no reference SQL for {name!r}")
+    raise KeyError(f"no expected-result SQL for {name!r}")

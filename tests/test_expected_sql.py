@@ -1,10 +1,10 @@
-"""Every query with a reference statement returns exactly what DuckDB returns over the same tables."""
+"""Every query with an expected-result statement returns exactly what DuckDB returns over the same tables."""
 
 import pytest
 
 from conftest import data_dir
 from stockroom.checking import duckdb_rows, multiset_diff, spark_rows
-from stockroom.operators import reference_sql
+from stockroom.operators import expected_sql
 from stockroom.operators.quality import IntegrityError
 from stockroom.plans import jobs
 
@@ -29,14 +29,14 @@ NEED_UNIQUE_MASTERS = {
 
 def _check(spark, folder, name):
     cols, got = spark_rows(getattr(jobs, name)(spark, folder))
-    want_cols, want = duckdb_rows(folder, reference_sql(name))
+    want_cols, want = duckdb_rows(folder, expected_sql(name))
     assert cols == want_cols
     diff = multiset_diff(got, want)
     assert not diff, diff
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, name):
+def test_matches_expected_sql(spark, name):
     _check(spark, data_dir("sf0.001"), name)
 
 
