@@ -101,8 +101,15 @@ class Published:
     run_id: str
     paths: dict[str, list[str]]
 
-    def tables(self, spark: SparkSession) -> Tables:
-        return Tables(spark, {k: v for k, v in self.paths.items() if k in ALL_TABLES})
+    def tables(self, spark: SparkSession, through=None) -> Tables:
+        """The published tables; with ``through`` (a date), fact months after it are not read at all."""
+        paths = {k: v for k, v in self.paths.items() if k in ALL_TABLES}
+        if through is not None:
+            last = dt.date.fromisoformat(str(through)).replace(day=1).isoformat()
+            for fact in FACTS:
+                if fact in paths:
+                    paths[fact] = [p for p in paths[fact] if _keep_month(_month_of(p), last)]
+        return Tables(spark, paths)
 
     def sync_log(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(SYNC_LOG_SCHEMA).parquet(*self.paths["sync_log"])
@@ -137,12 +144,15 @@ def committed_run_ids(spark: SparkSession, target: str) -> set[str]:
     return set(pub.paths.get(RUNS_ROW, [])) if pub is not None else set()
 
 
-def read_published(spark: SparkSession, target: str) -> Tables:
-    """The published tables of ``target`` as a bundle (empty tables before the first run)."""
+def read_published(spark: SparkSession, target: str, through=None) -> Tables:
+    """The published tables of ``target`` as a bundle (empty tables before the first run).
+
+    ``through`` limits the facts to the month folders up to that date's month, for reports as of a date.
+    """
     pub = published(spark, target)
     if pub is None:
         return Tables(spark, frames={n: spark.createDataFrame([], TABLE_SCHEMAS[n]) for n in ALL_TABLES})
-    return pub.tables(spark)
+    return pub.tables(spark, through)
 
 
 # Staging and versions --------------------------------------------------------------------------------
@@ -211,6 +221,10 @@ def replace_window(target: DataFrame, staged: DataFrame, cutoff) -> DataFrame:
     return target.filter((d < F.lit(cutoff).cast("date")) | d.isNull()).unionByName(staged)
 
 
+def _keep_month(month: str | None, last: str) -> bool:
+    return month is None or month == NULL_MONTH or month <= last
+
+
 def _month_of(path: str) -> str | None:
     name = path.rstrip("/").rsplit("/", 1)[-1]
     if not name.startswith(MONTH_COL + "="):

@@ -132,3 +132,18 @@ def test_replace_window_keeps_null_dated_rows(spark, source):
     stale = full.filter((d < F.lit("2026-09-01").cast("date")) | d.isNull())
     staged = full.filter(d >= F.lit("2026-06-01").cast("date"))
     assert multiset(refresh.replace_window(stale, staged, dt.date(2026, 6, 1))) == multiset(full)
+
+
+def test_reading_through_a_date_skips_later_months(spark, source, scratch_dir):
+    refresh.refresh_all(spark, source, scratch_dir, RUN1, now(RUN1))
+    through = dt.date(2025, 3, 15)
+    pruned = refresh.read_published(spark, scratch_dir, through=through)
+    full = refresh.read_published(spark, scratch_dir)
+    d = F.col("txn_date")
+    limit = F.lit(through)
+    for fact in FACTS:
+        assert multiset(pruned[fact].filter(d <= limit)) == multiset(full[fact].filter(d <= limit)), fact
+        assert pruned[fact].filter(d >= F.lit(dt.date(2025, 4, 1))).count() == 0
+    from stockroom.operators import balances
+
+    assert multiset(balances.stock_qty(pruned, through)) == multiset(balances.stock_qty(full, through))
