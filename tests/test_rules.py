@@ -212,3 +212,11 @@ def test_user_administration(spark):
     assert flags == {"u1": False, "u2": False, "u3": True}
     assert [r.user_id for r in access.prune_grants(t.user_store_access, t.users).collect()] == ["u1"]
     assert [r.user_id for r in access.prune_grants(t.admin_users, t.users).collect()] == ["u3"]
+
+
+def test_same_named_store_without_the_item_gets_merged_totals_and_no_age(spark):
+    stores = [{"store_code": "A", "store_name": "Same"}, {"store_code": "B", "store_name": "Same"}]
+    t = make_tables(spark, store_master=stores, product_file=ITEMS,
+                    purchase_rcv_details=[purchase(1, "A", "I1-a", 2)])
+    rows = {(r.on_hand_stock_qty, r.stock_age_days) for r in reports.item_report(t, day(20)).collect()}
+    assert rows == {(D(2), None), (D(2), 20)}
