@@ -51,18 +51,27 @@ def month_end_positions(t: Tables, first_month: dt.date, last_month: dt.date) ->
             F.count("cpu").alias("priced"),
         )
     )
-    grid = (
-        monthly.groupBy("store_code").agg(F.min("month").alias("first"))
-        .select("store_code", F.explode(F.sequence("first", F.lit(last), F.expr("interval 1 month"))).alias("month"))
-    )
-    w = Window.partitionBy("store_code").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    series = grid.join(monthly, ["store_code", "month"], "left")
-    return series.select(
-        F.last_day("month").alias("month_end"),
-        "store_code",
-        qty(F.sum("net").over(w)).alias("on_hand_qty"),
-        F.when(F.sum("priced").over(w) > 0, F.coalesce(F.sum("net_value").over(w), F.lit(0)))
-        .cast(VALUE).alias("on_hand_cost_value"),
+    # Running totals over the months that have movements, then each such month is carried forward to
+    # every month end before the store's next movement month (or the last month): one chain, no grid
+    # joined back, so the ledger is read once. Partitions hold one row per store and moving month.
+    w = Window.partitionBy("store_code").orderBy("month")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nxt = F.lead("month").over(w)
+    carried_until = F.coalesce(F.add_months(nxt, -1), F.lit(last))
+    return (
+        monthly.select(
+            "store_code",
+            "month",
+            carried_until.alias("until"),
+            qty(F.sum("net").over(upto)).alias("on_hand_qty"),
+            F.when(F.sum("priced").over(upto) > 0, F.coalesce(F.sum("net_value").over(upto), F.lit(0)))
+            .cast(VALUE).alias("on_hand_cost_value"),
+        )
+        .select(
+            F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("m"),
+            "store_code", "on_hand_qty", "on_hand_cost_value",
+        )
+        .select(F.last_day("m").alias("month_end"), "store_code", "on_hand_qty", "on_hand_cost_value")
     )
 
 
