@@ -115,14 +115,25 @@ class Published:
         return spark.read.schema(SYNC_LOG_SCHEMA).parquet(*self.paths["sync_log"])
 
 
-def _latest_seq(spark: SparkSession, target: str) -> int | None:
-    """Sequence number of the live commit: the largest ``seq=<n>`` directory under ``_commits``."""
+def _all_seqs(spark: SparkSession, target: str) -> list[int]:
     seqs = []
     for path in storage.list_dirs(spark, storage.join(target, "_commits")):
         name = path.rstrip("/").rsplit("/", 1)[-1]
         if name.startswith("seq="):
             seqs.append(int(name[4:]))
-    return max(seqs) if seqs else None
+    return seqs
+
+
+def _latest_seq(spark: SparkSession, target: str) -> int | None:
+    """Sequence number of the live commit: the largest complete ``seq=<n>`` directory under ``_commits``.
+
+    A commit record counts only once its write job has finished (Spark's ``_SUCCESS`` marker), so a
+    reader that looks while a record is being written still resolves the previous commit.
+    """
+    for seq in sorted(_all_seqs(spark, target), reverse=True):
+        if storage.exists(spark, storage.join(target, "_commits", f"seq={seq}", "_SUCCESS")):
+            return seq
+    return None
 
 
 def published(spark: SparkSession, target: str) -> Published | None:
@@ -264,7 +275,8 @@ def fact_version(spark: SparkSession, table: str, previous: list[str] | None, st
 
 def _write_commit(spark: SparkSession, target: str, run_id: str, paths: dict[str, list[str]], now,
                   previous: Published | None) -> int:
-    seq = 1 if previous is None else previous.seq + 1
+    # Number after every existing record, finished or not, so an abandoned record is never reused.
+    seq = max([0, *_all_seqs(spark, target)]) + 1
     runs = sorted(set(previous.paths.get(RUNS_ROW, [])) | {run_id}) if previous is not None else [run_id]
     rows = [(run_id, name, p, str(now)) for name, p in paths.items()] + [(run_id, RUNS_ROW, runs, str(now))]
     record = spark.createDataFrame(rows, COMMIT_SCHEMA)

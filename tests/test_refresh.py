@@ -147,3 +147,13 @@ def test_reading_through_a_date_skips_later_months(spark, source, scratch_dir):
     from stockroom.operators import balances
 
     assert multiset(balances.stock_qty(pruned, through)) == multiset(balances.stock_qty(full, through))
+
+
+def test_incomplete_commit_record_is_ignored(spark, source, scratch_dir):
+    refresh.refresh_all(spark, source, scratch_dir, RUN1, now(RUN1))
+    # A commit record still being written: its folder exists but holds no finished output yet.
+    spark.createDataFrame([("x", "y")], "a string, b string").write.json(
+        storage.join(scratch_dir, "_commits", "seq=2", "_temporary"))
+    assert refresh.published(spark, scratch_dir).seq == 1
+    refresh.refresh_all(spark, source, scratch_dir, RUN2, now(RUN2))
+    assert refresh.published(spark, scratch_dir).seq == 3
