@@ -51,3 +51,36 @@ def unmatched_receipts(t: Tables, as_of) -> DataFrame:
         .join(counted, list(DOC_BATCH), "left_anti")
         .select(*DOC_BATCH, qty("received_qty").alias("rcv_qty"), "receipt_rows")
     )
+
+
+def transfer_lead_time(t: Tables) -> DataFrame:
+    """Days from dispatch to first receipt, per sender, destination and month of dispatch.
+
+    A dispatch line group is a counted (non-REJECTED) dispatch of one document and batch to one
+    destination, dated by its first dispatch; it is received on the first receipt date of that document
+    and batch (any status, destination ignored, as for in-transit stock). Per sender, destination and
+    dispatch month: ``lines`` groups, ``received`` groups with a receipt, and the average and largest
+    ``lead_days`` over received groups (negative when a receipt is dated before its dispatch).
+    Undated rows are ignored.
+    """
+    sent = (
+        t.store_delivery_details.filter(F.col("txn_date").isNotNull() & status_passes(("REJECTED",)))
+        .groupBy("challan_no", "delivery_from", "delivery_to", "barcode", "sal_barcode")
+        .agg(F.min("txn_date").alias("sent_date"))
+    )
+    got = (
+        t.store_delivery_receive.filter(F.col("txn_date").isNotNull())
+        .groupBy(*DOC_BATCH)
+        .agg(F.min("txn_date").alias("received_date"))
+    )
+    lead = F.datediff("received_date", "sent_date")
+    return (
+        sent.join(got, list(DOC_BATCH), "left")
+        .groupBy("delivery_from", "delivery_to", F.trunc("sent_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count("received_date").alias("received"),
+            F.avg(lead).alias("avg_lead_days"),
+            F.max(lead).cast("bigint").alias("max_lead_days"),
+        )
+    )

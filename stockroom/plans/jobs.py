@@ -207,6 +207,10 @@ def transfer_shortfalls(spark, tables_dir, as_of=REPORT_DATE, stores=None) -> Da
     return transfers.transfer_shortfalls(tables(spark, tables_dir), as_of, stores)
 
 
+def transfer_lead_time(spark, tables_dir) -> DataFrame:
+    return transfers.transfer_lead_time(tables(spark, tables_dir))
+
+
 def unmatched_receipts(spark, tables_dir, as_of=REPORT_DATE) -> DataFrame:
     return transfers.unmatched_receipts(tables(spark, tables_dir), as_of)
 

@@ -17,7 +17,7 @@ QUERIES = [
     "extract_master", "extract_since", "conform", "collapse_prices", "duplicate_keys", "master_integrity",
     "constraint_violations", "price_conflicts", "status_profile", "never_extracted_rows", "shared_store_names",
     "orphan_movements", "negative_stock_exceptions", "transfer_shortfalls", "unmatched_receipts",
-    "month_end_positions", "monthly_movement_summary",
+    "transfer_lead_time", "month_end_positions", "monthly_movement_summary",
 ]
 
 # Queries that join the store and item masters by code: a repeated code must fail them.
