@@ -1,6 +1,7 @@
 """One job per report, lookup and check, over a folder holding one ``<table>.parquet`` per table.
 
 Each function takes ``(spark, tables_dir)`` plus keyword parameters and returns a lazy DataFrame;
+``tables_dir`` is either a folder of ``<table>.parquet`` files or a target published by the refresh job;
 nothing is computed until the caller acts on it. Defaults describe the standard nightly run: the report
 date ``REPORT_DATE`` and the central warehouse as the always-listed store.
 """
@@ -23,6 +24,11 @@ SPAN_LAST_MONTH = dt.date(2026, 12, 1)
 
 
 def tables(spark: SparkSession, tables_dir: str) -> Tables:
+    """The tables of ``tables_dir``: a refresh target (its live commit) or a folder of ``<table>.parquet``."""
+    from stockroom.plans import refresh, storage
+
+    if storage.exists(spark, storage.join(tables_dir, "_commits")):
+        return refresh.read_published(spark, tables_dir)
     return Tables.from_dir(spark, tables_dir)
 
 

@@ -157,3 +157,18 @@ def test_incomplete_commit_record_is_ignored(spark, source, scratch_dir):
     assert refresh.published(spark, scratch_dir).seq == 1
     refresh.refresh_all(spark, source, scratch_dir, RUN2, now(RUN2))
     assert refresh.published(spark, scratch_dir).seq == 3
+
+
+def test_jobs_read_a_refresh_target(spark, source, scratch_dir):
+    from stockroom.plans import jobs
+
+    refresh.refresh_all(spark, source, scratch_dir, RUN2, now(RUN2))
+    as_of = dt.date(2026, 6, 30)
+    on_target = multiset(jobs.store_report(spark, scratch_dir, as_of=as_of))
+    # A refresh publishes fact rows dated from 2000-01-01 on; undated and older rows are never extracted.
+    floor = F.col("txn_date") >= F.lit("2000-01-01").cast("date")
+    extracted = source.with_frames(**{f: source[f].filter(floor) for f in FACTS})
+    from stockroom.operators import reports
+
+    on_source = multiset(reports.store_report(extracted, as_of, always_list=jobs.ALWAYS_LIST))
+    assert on_target == on_source
