@@ -42,3 +42,22 @@ def test_item_partitioned_core_needs_no_further_shuffle(spark):
     assert windows and all(i < repart[0] for i in windows)
     between = lines[min(windows):repart[0]]
     assert not any("Exchange" in line for line in between)
+
+
+def _scans_per_table(text: str) -> dict:
+    import re
+    from collections import Counter
+
+    return Counter(re.search(r"/([a-z_]+)\.parquet", line).group(1)
+                   for line in text.splitlines() if "FileScan parquet" in line)
+
+
+def test_each_fact_is_read_once(spark):
+    folder = data_dir("sf0.001")
+    single_use = ("purchase_rcv_details", "sale", "inv_tracking_summary", "store_dml", "purchase_return_details")
+    for name in ("item_report", "month_end_positions"):
+        scans = _scans_per_table(plan(getattr(jobs, name)(spark, folder)))
+        for fact in single_use:
+            assert scans[fact] == 1, (name, fact, scans[fact])
+        # Transfers feed both the ledger and the in-transit match in reports.
+        assert scans["store_delivery_details"] <= 2 and scans["store_delivery_receive"] <= 2
