@@ -46,11 +46,24 @@ def first_duplicate(df: DataFrame, key: str, collation: str | None = None) -> st
 
 
 def require_unique(checks: Iterable[tuple[str, DataFrame, str]], collation: str | None = None) -> None:
-    """Raise :class:`IntegrityError` naming the first table (in the given order) with a repeated key."""
-    for table_name, df, key in checks:
-        bad = first_duplicate(df, key, collation)
-        if bad is not None:
-            raise IntegrityError(f"{table_name} has repeated {key} {bad!r}")
+    """Raise :class:`IntegrityError` naming the first table (in the given order) with a repeated key.
+
+    All tables are checked in one job: each contributes at most one repeated value, and the first
+    failing table in the given order is reported.
+    """
+    checks = list(checks)
+    parts = None
+    for pos, (table_name, df, key) in enumerate(checks):
+        part = duplicate_keys(df, key, table_name, collation).select(
+            F.lit(pos).alias("pos"), F.col("key_value").cast("string").alias("key_value")).limit(1)
+        parts = part if parts is None else parts.unionByName(part)
+    if parts is None:
+        return
+    found = sorted((r["pos"], r["key_value"]) for r in parts.collect())
+    if found:
+        pos, bad = found[0]
+        table_name, _, key = checks[pos]
+        raise IntegrityError(f"{table_name} has repeated {key} {bad!r}")
 
 
 def master_integrity(t: Tables) -> DataFrame:

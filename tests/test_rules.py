@@ -220,3 +220,14 @@ def test_same_named_store_without_the_item_gets_merged_totals_and_no_age(spark):
                     purchase_rcv_details=[purchase(1, "A", "I1-a", 2)])
     rows = {(r.on_hand_stock_qty, r.stock_age_days) for r in reports.item_report(t, day(20)).collect()}
     assert rows == {(D(2), None), (D(2), 20)}
+
+
+def test_integrity_check_names_the_first_failing_table(spark):
+    from stockroom.operators.quality import IntegrityError, require_unique
+
+    ok = spark.createDataFrame([("a",), ("b",)], "k string")
+    dup1 = spark.createDataFrame([("x",), ("x",)], "k string")
+    dup2 = spark.createDataFrame([("y",), ("y",), (None,), (None,)], "k string")
+    require_unique([("one", ok, "k")])
+    with pytest.raises(IntegrityError, match="two has repeated k 'y'"):
+        require_unique([("one", ok, "k"), ("two", dup2, "k"), ("three", dup1, "k")])
