@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 WINDOW = 8
+#: Marks before a word whose place a template keeps open.
+NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
 #: Least share of an item's windows that a document must hold.
 LEAST_SHARE = 0.4
 #: Benchmark windows are broadcast up to this number (about 100 bytes each); beyond it, both sides are shuffled.
@@ -22,34 +24,23 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml l gal s sec min h hr hours m
          "meters metres miles feet inches grams kilograms pounds liters litres dollars euros cents percent")
 
 
-def words(text: Column) -> Column:
-    """Lower-case words of a text; names start with ``@``, units with ``~``, numbers with a digit."""
-    text = F.translate(text, "@~", "  ")
-    text = F.regexp_replace(text, r"(?<=[^.!?\s]\x20)(?=\p{Lu}\p{Ll})", "@")
-    text = F.regexp_replace(text, r"(?<=[0-9])[.,](?=[0-9])", "")
-    text = F.regexp_replace(text, rf"(?<=[0-9])\x20?(?=({UNITS.replace(' ', '|')})\b)", " ~")
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}@~]+"), lambda w: w != "")
+def normalise(text: Column) -> Column:
+    """Lower-case words with single spaces; names, numbers and units start with a control character as their mark."""
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"\x20(?<=[^.!?\s]\x20)(?=\p{Lu}\p{Ll})", f" {NAME}")
+    text = F.regexp_replace(text, r"[.,](?<=[0-9].)(?=[0-9])", "")
+    text = F.regexp_replace(text, rf"([0-9])\x20?(?=(?:{UNITS.replace(' ', '|')})\b)", f"$1 {UNIT}")
+    text = F.regexp_replace(F.concat(F.lit(" "), F.lower(text)), rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{UNIT}]+", " ")
+    return F.trim(F.regexp_replace(text, r"\x20(?=[0-9])", f" {NUMBER}"))
 
 
-def slot(word: Column) -> Column:
-    """The placeholder of a word, or null for an ordinary word."""
-    return F.when(word < "0", None).when(word < ":", "#").when((word >= "@") & (word < "A"), "@").when(word >= "~", F.when(word < "\x7f", "~"))
-
-
-def window_hashes(w: Column) -> Column:
-    """One hash for each run of ``WINDOW`` template words, built by doubling: 1, 2, 4, 8 words."""
-    hashes = F.transform(w, lambda x: F.xxhash64(F.coalesce(slot(x), x)))
-    for step in (1, 2, 4):
-        hashes = F.zip_with(hashes, F.slice(hashes, step + 1, F.greatest(F.size(hashes) - step, F.lit(0))),
-                            lambda a, b: F.xxhash64(a, b))
-    return F.slice(hashes, 1, F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0)))
-
-
-def _windows(table: DataFrame, id_column: str, text_column: str, name: str) -> DataFrame:
-    """``<name>, <name>_at, window, <name>_words`` for every window of every text."""
-    split = table.select(F.col(id_column).alias(name), words(F.coalesce(F.col(text_column), F.lit(""))).alias("w"))
-    return split.select(name, "w", F.posexplode(window_hashes(F.col("w"))).alias(f"{name}_at", "window")).select(
-        name, f"{name}_at", "window", F.slice("w", F.col(f"{name}_at") + 1, WINDOW).alias(f"{name}_words"))
+def _windows(table: DataFrame) -> DataFrame:
+    """``table`` with a row for each window of its column ``norm``: where it starts, and its template's hash."""
+    template = F.split(F.regexp_replace("norm", rf"([{NAME}{NUMBER}{UNIT}])[^\x20]+", "$1"), " ")
+    last = F.size("template") - WINDOW
+    return (table.withColumn("template", template)
+            .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+            .withColumn("window", F.xxhash64(*[F.get("template", F.col("at") + i) for i in range(WINDOW)]))
+            .drop("template"))
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -58,21 +49,26 @@ def leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     ``share`` is the part of the item's windows found; ``reworded`` tells that placeholders were refilled.
     """
-    items = _windows(benchmark.select(item_column, text_column).dropDuplicates(), item_column, text_column, "item")
-    if items.count() <= BROADCAST_WINDOWS:
-        items = F.broadcast(items)
-    sizes = benchmark.select(F.col(item_column).alias("item"), (F.size(words(F.coalesce(F.col(text_column), F.lit("")))) - (WINDOW - 1)).alias("windows"))
-    sizes = sizes.groupBy("item").agg(F.max("windows").alias("windows"))
-    filled = F.filter(F.arrays_zip("item_words", "doc_words"), lambda p: slot(p["item_words"]).isNotNull())
-    runs = (_windows(documents, id_column, text_column, "doc").join(items, "window")
-            .groupBy("doc", "item", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+    items = benchmark.select(F.col(item_column).alias("item"), normalise(F.col(text_column)).alias("norm")).distinct()
+    asked = _windows(items).select("item", "window", F.col("at").alias("item_at"), _words("norm", "at").alias("item_words"))
+    if asked.count() <= BROADCAST_WINDOWS:
+        asked = F.broadcast(asked)
+    texts = documents.select(F.col(id_column).alias("doc"), normalise(F.col(text_column)).alias("norm"))
+    pairs = F.arrays_zip("item_words", _words("norm", "at").alias("doc_words"))
+    filled = F.filter(pairs, lambda p: p["item_words"].substr(1, 1).isin(NAME, NUMBER, UNIT))
+    runs = (_windows(texts).join(asked, "window")
+            .groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"))
             .agg(F.count_distinct("item_at").alias("found"), F.flatten(F.collect_set(filled)).alias("filled")))
-    pairs = F.array_distinct("filled")
     values = F.array_distinct(F.transform("filled", lambda p: p["item_words"]))
-    consistent = runs.filter(F.size(pairs) == F.size(values)).withColumn(
-        "refilled", F.exists("filled", lambda p: p["item_words"] != p["doc_words"]))
-    return (consistent.groupBy("doc", "item").agg(F.sum("found").alias("found"), F.max("refilled").alias("reworded"))
+    consistent = runs.filter(F.size(F.array_distinct("filled")) == F.size(values)).withColumn(
+        "reworded", F.exists("filled", lambda p: p["item_words"] != p["doc_words"]))
+    sizes = items.groupBy("item").agg(F.max(F.size(F.split("norm", " ")) - (WINDOW - 1)).alias("windows"))
+    return (consistent.groupBy("doc", "item").agg(F.sum("found").alias("found"), F.max("reworded").alias("reworded"))
             .join(sizes, "item")
             .select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"),
                     F.least(F.col("found") / F.col("windows"), F.lit(1.0)).alias("share"), "reworded")
             .filter(F.col("share") >= LEAST_SHARE))
+
+
+def _words(text: str, at: str) -> Column:
+    return F.slice(F.split(text, " "), F.col(at) + 1, WINDOW)

@@ -25,29 +25,69 @@ from stockroom.llm.workspace import Workspace
 
 CAPACITY, END = 2048, 0
 BUCKETS = 64
-#: Words whose ids a worker remembers, and the longest such word.
-MEMORY, LONGEST = 300_000, 40
-_LOADED: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
+#: Characters of words whose ids a worker remembers, counting each word as 16 longer.
+MEMORY = 18_000_000
+#: Marks that the tokenizer always splits from the letters before them.
+MARKS = ".,;:!?|*#$%&"
+_LOADED: dict[str, "WordIds"] = {}
 
 
-def token_ids(text: str, tokenizer_path: str) -> bytes:
-    """The ids of a whole text as little-endian unsigned 32-bit numbers.
+class WordIds:
+    """Ids of words, as little-endian unsigned 32-bit numbers; the tokenizer sees each new word once.
 
-    The tokenizer never joins characters across a space or line feed, so it only sees each new word once.
+    Tokens never reach across a space or line feed, nor from letters to ``MARKS``. New words of letters only
+    are encoded together and told apart by the tokens that end a word.
     """
-    if tokenizer_path not in _LOADED:
+
+    def __init__(self, tokenizer_path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _LOADED[tokenizer_path] = Tokenizer.from_file(tokenizer_path), {}
-    tokenizer, known = _LOADED[tokenizer_path]
-    words = text.replace("\n", " ").split(" ")
-    new = [w for w in set(words) if w not in known]
-    if len(known) + len(new) > MEMORY:
-        known.clear()
-        new = list(set(words))
-    ids = {w: np.array(e.ids, "<u4").tobytes()
-           for w, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False))}
-    known.update((w, i) for w, i in ids.items() if len(w) <= LONGEST)
-    return b"".join([known[w] if w in known else ids[w] for w in words])
+        self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def encode(self, text: str) -> bytes:
+        words = text.replace("\n", " ").split(" ")
+        new = set(words).difference(self.known)
+        if new:
+            if self.held > MEMORY:
+                self.known, self.held, new = {}, 0, set(words)
+            self.learn(new)
+        return b"".join(map(self.known.__getitem__, words))
+
+    def learn(self, new: set[str]) -> None:
+        known, letters, marked, other = self.known, set(), [], []
+        for word in new:
+            stem = word.rstrip(MARKS)
+            if not stem.lower().isalpha():
+                other.append(word)
+                continue
+            if stem not in known:
+                letters.add(stem)
+            if stem != word:
+                marked.append((word, stem, word[len(stem):]))
+        ordered = list(letters)
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(ordered)], add_special_tokens=False)[0].ids, "<u4")
+        stops = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        if len(stops) == len(ordered):
+            data = ids.tobytes()
+            known.update(zip(ordered, [data[i:j] for i, j in zip([0, *stops], stops)]))
+        else:  # letters that the tokenizer splits
+            other += ordered
+        other += {marks for _, _, marks in marked}.difference(known)
+        encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(other, encoded))
+        known.update([(word, known[stem] + known[marks]) for word, stem, marks in marked])
+        self.held += sum(map(len, new)) + 16 * len(new)
+
+
+def token_ids(text: str, tokenizer_path: str) -> bytes:
+    """The ids of a whole text as little-endian unsigned 32-bit numbers."""
+    if tokenizer_path not in _LOADED:
+        _LOADED[tokenizer_path] = WordIds(tokenizer_path)
+    return _LOADED[tokenizer_path].encode(text)
 
 
 def tokenize(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
@@ -73,7 +113,7 @@ def fill_patterns(counts: np.ndarray, capacity: int) -> np.ndarray:
     below = np.zeros(capacity + 1, np.int64)  # the largest length in use up to a given one
     below[lengths] = lengths
     below = np.maximum.accumulate(below)
-    grid = np.unique(np.quantile(np.repeat(lengths, np.minimum(counts[lengths], 50)), np.linspace(0, 1, 24)).astype(int))
+    grid = np.unique(np.quantile(np.repeat(lengths, np.minimum(counts[lengths], 50)), np.linspace(0, 1, 12)).astype(int))
     grid = np.unique(below[grid])
     none = np.zeros(1, np.int64)
     found = []
@@ -82,9 +122,8 @@ def fill_patterns(counts: np.ndarray, capacity: int) -> np.ndarray:
         rest = capacity - a - b - c
         fits = rest >= 0
         found.append(np.stack([a, b, c, below[np.maximum(rest, 0)]], 1)[fits])
-    out = -np.unique(-np.sort(np.vstack(found), axis=1), axis=0)[:, ::-1] * 1
-    out = np.sort(out, axis=1)[:, ::-1]
-    return out[out.sum(1) >= 0.98 * capacity]
+    out = np.vstack(found)
+    return np.unique(np.sort(out[out.sum(1) >= 0.995 * capacity], axis=1), axis=0)[:, ::-1]
 
 
 def least_squares(patterns: np.ndarray, counts: np.ndarray, steps: int = 400) -> np.ndarray:
