@@ -60,7 +60,7 @@ def scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "te
         F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"),
         F.concat(*[spans(text, kind) for kind in KINDS]).alias("spans"))
     each = found.select("doc_id", "text_key", "owner", F.explode_outer("spans").alias("span")).withColumn(
-        "value_key", F.sha2("span.value", 256))
+        "value_key", F.coalesce(F.sha2("span.value", 256), F.hex(F.xxhash64("doc_id"))))  # no key that all others share
     holders = (each.filter("span is not null").groupBy("value_key")
                .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("doc_id").alias("holders")))
     judged = each.join(holders, "value_key", "left").select(
