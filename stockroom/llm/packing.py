@@ -18,8 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from stockroom.llm.workspace import Workspace
 
@@ -27,6 +31,8 @@ CAPACITY, END = 2048, 0
 BUCKETS = 64
 #: Characters of words whose ids a worker remembers, counting each word as 16 longer.
 MEMORY = 18_000_000
+#: Documents that a worker encodes at a time.
+ROWS = 3000
 #: Marks that the tokenizer always splits from the letters before them.
 MARKS = ".,;:!?|*#$%&"
 _LOADED: dict[str, "WordIds"] = {}
@@ -42,68 +48,86 @@ class WordIds:
     def __init__(self, tokenizer_path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.plain = Tokenizer.from_file(tokenizer_path)  # for lower-case letters, which need no other splitting
+        self.plain.normalizer = NFC()
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
         self.held = 0
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.known)
-        if new:
-            if self.held > MEMORY:
-                self.known, self.held, new = {}, 0, set(words)
-            self.learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, ``END`` after each, and where each text's ids end."""
+        texts = pc.replace_substring(texts.fill_null(""), "\n", " ")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens only match in lower case
+            texts = pc.ascii_lower(texts)
+        texts = pc.replace_substring_regex(texts, r"([a-z])([.,]) ", r"\1 \2 ")  # fewer distinct words
+        split = pc.split_pattern(texts, " ")
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if self.held > MEMORY:
+            self.known, self.held = {}, 0
+        self.learn({word for word in distinct if word not in self.known})
+        ids = [*map(self.known.__getitem__, distinct), np.array([END], "<u4").tobytes()]
+        flat, lengths = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        last = split.offsets.to_numpy()[1:]
+        words = np.insert(coded.indices.to_numpy(), last, len(distinct))
+        n = lengths[words]
+        stops = np.cumsum(n)
+        places = np.repeat((np.cumsum(lengths) - lengths)[words] - stops + n, n)
+        return flat[places + np.arange(len(places))], stops[last + np.arange(len(last))]
 
     def learn(self, new: set[str]) -> None:
         known, letters, marked, other = self.known, set(), [], []
         for word in new:
             stem = word.rstrip(MARKS)
-            if not stem.lower().isalpha():
+            low = stem.lower()
+            if not low.isalpha() or "Σ" in stem:  # whose lower case depends on its place in Python alone
                 other.append(word)
                 continue
-            if stem not in known:
-                letters.add(stem)
-            if stem != word:
-                marked.append((word, stem, word[len(stem):]))
+            if low not in known:
+                letters.add(low)
+            if low != word:
+                marked.append((word, low, word[len(stem):]))
         ordered = list(letters)
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(ordered)], add_special_tokens=False)[0].ids, "<u4")
+        ids = np.array(self.plain.encode_batch_fast([" ".join(ordered)], add_special_tokens=False)[0].ids, "<u4")
         stops = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
-        if len(stops) == len(ordered):
-            data = ids.tobytes()
-            known.update(zip(ordered, [data[i:j] for i, j in zip([0, *stops], stops)]))
-        else:  # letters that the tokenizer splits
-            other += ordered
+        data = ids.tobytes()
+        known.update(zip(ordered, [data[i:j] for i, j in zip([0, *stops], stops)], strict=True))
         other += {marks for _, _, marks in marked}.difference(known)
         encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
         known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(other, encoded))
-        known.update([(word, known[stem] + known[marks]) for word, stem, marks in marked])
+        known.update([(word, known[low] + known[marks]) for word, low, marks in marked])
         self.held += sum(map(len, new)) + 16 * len(new)
 
 
-def token_ids(text: str, tokenizer_path: str) -> bytes:
-    """The ids of a whole text as little-endian unsigned 32-bit numbers."""
-    if tokenizer_path not in _LOADED:
-        _LOADED[tokenizer_path] = WordIds(tokenizer_path)
-    return _LOADED[tokenizer_path].encode(text)
-
-
 def tokenize(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
              capacity: int = CAPACITY) -> DataFrame:
-    """``doc_id, piece, start, length, ids``: each document's ids and a closing token, cut at ``capacity``."""
+    """``doc_id, piece, start, length, ids``: each document's ids and a closing token, cut at ``capacity``.
+
+    ``ids`` are little-endian unsigned 32-bit numbers.
+    """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if tokenizer_path not in _LOADED:
+            _LOADED[tokenizer_path] = WordIds(tokenizer_path)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = token_ids(text or "", tokenizer_path) + np.array([END], "<u4").tobytes()
-                rows += [(doc_id, i, i * capacity, min(capacity, len(ids) // 4 - i * capacity),
-                          ids[4 * i * capacity:4 * (i + 1) * capacity]) for i in range(-(-len(ids) // (4 * capacity)))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-
-    return documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInPandas(
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
+                ids, ends = _LOADED[tokenizer_path].encode(part.column("text"))
+                total = np.diff(ends, prepend=0)
+                pieces = -(-total // capacity)
+                document = np.repeat(np.arange(len(part)), pieces)
+                piece = np.arange(len(document)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                length = np.minimum(total[document] - piece * capacity, capacity)
+                bounds = pa.py_buffer((4 * np.append(0, np.cumsum(length))).astype("<i4"))
+                yield pa.record_batch({
+                    "doc_id": part.column("doc_id").take(pa.array(document)), "piece": pa.array(piece, pa.int32()),
+                    "start": pa.array(piece * capacity), "length": pa.array(length),
+                    "ids": pa.Array.from_buffers(pa.binary(), len(length), [None, bounds, pa.py_buffer(ids)])})
+
+    return documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
