@@ -49,21 +49,25 @@ def leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     ``share`` is the part of the item's windows found; ``reworded`` tells that placeholders were refilled.
     """
-    items = benchmark.select(F.col(item_column).alias("item"), normalise(F.col(text_column)).alias("norm")).distinct()
-    asked = _windows(items).select("item", "window", F.col("at").alias("item_at"), _words("norm", "at").alias("item_words"))
+    # Each item is asked as written and in lower case, where no name can be told from other words.
+    items = benchmark.select(F.col(item_column).alias("item"), F.explode(F.array(
+        normalise(F.col(text_column)), normalise(F.lower(text_column)))).alias("norm")).distinct()
+    items = items.withColumn("version", F.xxhash64("norm"))
+    asked = _windows(items).select("item", "version", "window", F.col("at").alias("item_at"), _words("norm", "at").alias("item_words"))
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
     texts = documents.select(F.col(id_column).alias("doc"), normalise(F.col(text_column)).alias("norm"))
     pairs = F.arrays_zip("item_words", _words("norm", "at").alias("doc_words"))
     filled = F.filter(pairs, lambda p: p["item_words"].substr(1, 1).isin(NAME, NUMBER, UNIT))
     runs = (_windows(texts).join(asked, "window")
-            .groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+            .groupBy("doc", "item", "version", (F.col("at") - F.col("item_at")).alias("shift"))
             .agg(F.count_distinct("item_at").alias("found"), F.flatten(F.collect_set(filled)).alias("filled")))
     values = F.array_distinct(F.transform("filled", lambda p: p["item_words"]))
     consistent = runs.filter(F.size(F.array_distinct("filled")) == F.size(values)).withColumn(
         "reworded", F.exists("filled", lambda p: p["item_words"] != p["doc_words"]))
     sizes = items.groupBy("item").agg(F.max(F.size(F.split("norm", " ")) - (WINDOW - 1)).alias("windows"))
-    return (consistent.groupBy("doc", "item").agg(F.sum("found").alias("found"), F.max("reworded").alias("reworded"))
+    return (consistent.groupBy("doc", "item", "version").agg(F.sum("found").alias("found"), F.max("reworded").alias("reworded"))
+            .groupBy("doc", "item").agg(F.max("found").alias("found"), F.min("reworded").alias("reworded"))
             .join(sizes, "item")
             .select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"),
                     F.least(F.col("found") / F.col("windows"), F.lit(1.0)).alias("share"), "reworded")
