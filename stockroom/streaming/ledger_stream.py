@@ -20,6 +20,8 @@ from stockroom.sources.tables import Tables
 from stockroom.streaming.changelog import current, run_update_query
 
 K = ("store_code", "barcode", "sal_barcode")
+#: File streams skip files much older than the newest one seen; backfills and copies keep old timestamps.
+ANY_AGE = "36500d"
 
 
 def fact_streams(spark: SparkSession, paths: Mapping[str, str], max_files_per_trigger: int | None = None) -> Tables:
@@ -28,7 +30,7 @@ def fact_streams(spark: SparkSession, paths: Mapping[str, str], max_files_per_tr
     for name in FACTS:
         if name not in paths:
             continue
-        reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+        reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", ANY_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         frames[name] = reader.parquet(paths[name])
