@@ -358,7 +358,8 @@ def refresh_all(spark: SparkSession, source: Tables, target: str, run_date, now,
 
         _write_commit(spark, target, run_id, paths, now, prev)
     except BaseException:
-        storage.remove_own(spark, attempt, scratch)
+        if run_id not in committed_run_ids(spark, target):  # a finished commit record names this attempt's data
+            storage.remove_own(spark, attempt, scratch)
         raise
     storage.remove_own(spark, staging, scratch)
     pub = published(spark, target)
