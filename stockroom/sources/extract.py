@@ -34,7 +34,7 @@ def conform(df: DataFrame, target: str, source_columns: tuple[str, ...] | None =
     """Bring an extract to ``target``'s columns, order and types, keeping values and NULLs.
 
     ``source_columns`` lists the extract's columns in target order (default: the target names).
-    Dates are cut from datetimes; decimals are cast with ANSI overflow checks.
+    Dates are cut from datetimes; a number that the target's decimals cannot hold exactly fails the job.
     """
     schema = TABLE_SCHEMAS[target]
     cols = source_columns or tuple(f.name for f in schema.fields)
@@ -45,7 +45,11 @@ def conform(df: DataFrame, target: str, source_columns: tuple[str, ...] | None =
         c = F.col(src)
         if field.dataType.typeName() == "date":
             c = F.to_date(c)
-        out.append(c.cast(field.dataType).alias(field.name))
+        fitted = c.cast(field.dataType)
+        if field.dataType.typeName() == "decimal" and df.schema[src].dataType != field.dataType:
+            wrong = F.raise_error(F.concat(F.lit(f"{target}.{field.name} cannot hold "), c.cast("string")))
+            fitted = F.when(c.isNull() | F.coalesce(fitted == c, F.lit(False)), fitted).otherwise(wrong.cast(field.dataType))
+        out.append(fitted.alias(field.name))
     return df.select(*out)
 
 
