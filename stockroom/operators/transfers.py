@@ -58,7 +58,7 @@ def transfer_lead_time(t: Tables) -> DataFrame:
 
     A dispatch line group is a counted (non-REJECTED) dispatch of one document and batch to one
     destination, dated by its first dispatch; it is received on the first receipt date of that document
-    and batch (any status, destination ignored, as for in-transit stock). Per sender, destination and
+    and batch at that destination (any status). Per sender, destination and
     dispatch month: ``lines`` groups, ``received`` groups with a receipt, and the average and largest
     ``lead_days`` over received groups (negative when a receipt is dated before its dispatch).
     Undated rows are ignored.
@@ -70,12 +70,12 @@ def transfer_lead_time(t: Tables) -> DataFrame:
     )
     got = (
         t.store_delivery_receive.filter(F.col("txn_date").isNotNull())
-        .groupBy(*DOC_BATCH)
+        .groupBy(*DOC_BATCH, "delivery_to")
         .agg(F.min("txn_date").alias("received_date"))
     )
     lead = F.datediff("received_date", "sent_date")
     return (
-        sent.join(got, list(DOC_BATCH), "left")
+        sent.join(got, [*DOC_BATCH, "delivery_to"], "left")
         .groupBy("delivery_from", "delivery_to", F.trunc("sent_date", "month").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
