@@ -6,8 +6,7 @@ left with none is unrestricted (access fails open; ``strict=True`` shows such a
 These are data filters applied by joins, not a security boundary.
 
 The grant tables and the store master are dimension-sized: they grow with staff and stores, not with
-movements. Functions that list every user's visible stores produce users times stores rows by definition;
-they broadcast the store master only after checking its size.
+movements. Functions that list every user's visible stores produce users times stores rows by definition.
 """
 
 from __future__ import annotations
@@ -18,9 +17,6 @@ from pyspark.sql import functions as F
 from stockroom.functions.columns import in_list
 from stockroom.sources.tables import Tables
 
-# Largest store master that is broadcast to pair every unrestricted user with every store.
-MAX_BROADCAST_STORES = 100_000
-
 
 class GrantError(ValueError):
     """A grant change names a NULL or unknown store or category; the whole batch is rejected."""
@@ -66,13 +62,6 @@ def effective_stores(t: Tables, requests: DataFrame) -> DataFrame:
     return requests.join(allowed, "user_id", "left").select("user_id", "request_id", resolved.alias("stores"))
 
 
-def _checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"dimension has more than {max_rows} rows; refusing to pair it with every user")
-    return F.broadcast(df)
-
-
 def visible_stores(t: Tables, users: DataFrame | None = None) -> DataFrame:
     """``user_id, store_code, store_name``: store master rows each user may see.
 
@@ -84,7 +73,7 @@ def visible_stores(t: Tables, users: DataFrame | None = None) -> DataFrame:
     grants = t.user_store_access.join(users, "user_id", "left_semi").select("user_id", "store_code").distinct()
     restricted = grants.join(stores, "store_code").select("user_id", "store_code", "store_name")
     free_users = users.join(grants.select("user_id"), "user_id", "left_anti")
-    everything = free_users.crossJoin(_checked_broadcast(stores, MAX_BROADCAST_STORES))
+    everything = free_users.crossJoin(stores)
     return restricted.unionByName(everything.select("user_id", "store_code", "store_name"))
 
 

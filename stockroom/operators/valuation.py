@@ -150,6 +150,34 @@ def position_core(t: Tables, as_of, stores=None) -> PositionCore:
     return PositionCore(as_of, frame)
 
 
+@dataclass
+class PositionTotals:
+    """Like :class:`PositionCore`'s ``summary``, totalled straight per batch; ages and sale dates are NULL."""
+
+    summary: DataFrame
+
+
+def position_totals(t: Tables, as_of, stores=None) -> PositionTotals:
+    """Report inputs for reports without ages: the ledger is netted per batch before its only shuffle."""
+    inq, outq = F.col("in_qty"), F.col("out_qty")
+    moved = ledger_upto(t, as_of, stores).groupBy(*K).agg(
+        F.sum(F.when(F.col("txn_date") < F.lit(as_of), inq - outq)).cast(SUM_TYPE).alias("opening"),
+        F.sum(inq - outq).cast(SUM_TYPE).alias("on_hand"),
+        F.sum(F.when(F.col("source_type") == "SALE", outq - inq)).cast(SUM_TYPE).alias("sold"),
+        F.bool_or((inq != 0) | (outq != 0)).alias("moved"),
+    )
+    pend = pending_stock(t, as_of, stores).withColumnRenamed("pending_stock", "pending")
+    totals = moved.unionByName(pend, allowMissingColumns=True).repartition(*ITEM).groupBy(*K).agg(
+        *[qty(coalesce_zero(F.sum(c))).alias(name) for c, name in (
+            ("opening", "opening_qty"), ("on_hand", "on_hand_qty"), ("pending", "pending_qty"), ("sold", "lt_sale_qty"))],
+        F.coalesce(F.max("moved"), F.lit(False)).alias("moved"),
+    )
+    return PositionTotals(totals.select(
+        "*", F.max("moved").over(Window.partitionBy(*ITEM)).alias("item_moved"),
+        *[F.lit(None).cast("bigint").alias(c) for c in ("stock_age_days", "item_stock_age_days")],
+        *[F.lit(None).cast("date").alias(c) for c in ("first_stock_date", "last_sale_date")]))
+
+
 def require_unique_masters(t: Tables) -> None:
     """Reports join the store and item masters by code; a repeated code must fail the job."""
     require_unique([("store_master", t.store_master, "store_code"), ("product_file", t.product_file, "barcode")])
@@ -172,7 +200,7 @@ VALUED_COLUMNS = (
 ) + REPORT_MEASURES
 
 
-def valued_rows(t: Tables, core: PositionCore, categories=None, sub_categories=None,
+def valued_rows(t: Tables, core: PositionCore | PositionTotals, categories=None, sub_categories=None,
                 store_scope: DataFrame | None = None, product_scope: DataFrame | None = None,
                 check_masters: bool = True) -> DataFrame:
     """Positions joined to store and item masters and priced.
@@ -207,10 +235,11 @@ def valued_rows(t: Tables, core: PositionCore, categories=None, sub_categories=N
         "item_moved",
         "stock_age_days",
         "item_stock_age_days",
+        "first_stock_date",
         "last_sale_date",
     )
     return rows.select(*VALUED_COLUMNS[:15], *_valued_columns(), "item_moved", "stock_age_days",
-                       "item_stock_age_days", "last_sale_date")
+                       "item_stock_age_days", "first_stock_date", "last_sale_date")
 
 
 def listed(rows: DataFrame, always_list=()) -> DataFrame:
@@ -223,12 +252,12 @@ def listed(rows: DataFrame, always_list=()) -> DataFrame:
 
 def valued_position(t: Tables, as_of, stores=None, categories=None, sub_categories=None) -> DataFrame:
     """Per store and batch: quantities, lifetime sales and cost and retail values, with names."""
-    core = position_core(t, as_of, stores)
+    core = position_totals(t, as_of, stores)
     return valued_rows(t, core, categories, sub_categories).select(*VALUED_COLUMNS)
 
 
 def listed_position(t: Tables, as_of, stores=None, categories=None, sub_categories=None,
                     always_list=()) -> DataFrame:
     """Keys of the valued positions a report lists (moved items, or any item of an always-listed store)."""
-    core = position_core(t, as_of, stores)
+    core = position_totals(t, as_of, stores)
     return listed(valued_rows(t, core, categories, sub_categories), always_list).select(*K)

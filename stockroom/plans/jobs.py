@@ -121,8 +121,8 @@ def batch_search(spark, tables_dir, search="199%-0_", as_of=REPORT_DATE, stores=
                                 user_id, always_list)
 
 
-def dead_stock(spark, tables_dir, as_of=REPORT_DATE, idle_days=90, always_list=ALWAYS_LIST) -> DataFrame:
-    return reports.dead_stock(tables(spark, tables_dir), as_of, idle_days, always_list=always_list)
+def dead_stock(spark, tables_dir, as_of=REPORT_DATE, idle_days=90, leave_out=(CENTRAL_WAREHOUSE,)) -> DataFrame:
+    return reports.dead_stock(tables(spark, tables_dir), as_of, idle_days, leave_out=leave_out)
 
 
 def category_valuation(spark, tables_dir, as_of=REPORT_DATE, always_list=ALWAYS_LIST) -> DataFrame:
