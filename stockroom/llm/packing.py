@@ -30,9 +30,9 @@ from stockroom.llm.workspace import Workspace
 CAPACITY, END = 2048, 0
 BUCKETS = 64
 #: Characters of words whose ids a worker remembers, counting each word as 16 longer.
-MEMORY = 18_000_000
+MEMORY = 12_000_000
 #: Documents that a worker encodes at a time.
-ROWS = 3000
+ROWS = 1500
 #: Marks that the tokenizer always splits from the letters before them.
 MARKS = ".,;:!?|*#$%&"
 _LOADED: dict[str, "WordIds"] = {}
@@ -76,7 +76,8 @@ class WordIds:
         n = lengths[words]
         stops = np.cumsum(n)
         places = np.repeat((np.cumsum(lengths) - lengths)[words] - stops + n, n)
-        return flat[places + np.arange(len(places))], stops[last + np.arange(len(last))]
+        places += np.arange(len(places))
+        return flat[places], stops[last + np.arange(len(last))]
 
     def learn(self, new: set[str]) -> None:
         known, letters, marked, other = self.known, set(), [], []
