@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stockroom.llm.workspace import Workspace
 
-SAMPLE, BRANCHES, LEAF_SAMPLE = 20_000, 8, 2000
+SAMPLE, BRANCHES, LEAF_SAMPLE = 20_000, 8, 4000
 RECALL, TRIALS = 0.97, 300
 #: Vectors and queries that one task compares at a time.
 BLOCK = 8192
