@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import access, ageing, balances, ledger, quality, reports, transfers, trends, valuation
+from stockroom.operators import access, ageing, balances, ledger, planning, quality, reports, transfers, trends, valuation
 from stockroom.sources import extract
 from stockroom.sources.tables import Tables
 
@@ -137,6 +137,24 @@ def scoped_store_report_all_users(spark, tables_dir, as_of=REPORT_DATE, always_l
     return reports.scoped_store_report_all_users(tables(spark, tables_dir), as_of, always_list)
 
 
+# Planning -------------------------------------------------------------------------------------------
+
+def stock_turnover(spark, tables_dir, start=SPAN_FIRST_MONTH, as_of=REPORT_DATE) -> DataFrame:
+    return planning.stock_turnover(tables(spark, tables_dir), start, as_of)
+
+
+def stock_arrival_age(spark, tables_dir, as_of=REPORT_DATE) -> DataFrame:
+    return planning.stock_arrival_age(tables(spark, tables_dir), as_of)
+
+
+def replenishment_plan(spark, tables_dir, as_of=REPORT_DATE, warehouse=CENTRAL_WAREHOUSE, days=28) -> DataFrame:
+    return planning.replenishment_plan(tables(spark, tables_dir), as_of, warehouse, days)
+
+
+def demand_forecast(spark, tables_dir, as_of=REPORT_DATE) -> DataFrame:
+    return planning.demand_forecast(tables(spark, tables_dir), as_of)
+
+
 # Entitlements and lookups ---------------------------------------------------------------------------
 
 def allowed_stores(spark, tables_dir) -> DataFrame:
