@@ -8,11 +8,11 @@ before the shuffle and a hot batch never concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import apply_filters, coalesce_zero, in_list, qty, status_passes
-from stockroom.operators.ledger import ledger_upto
+from stockroom.operators.ledger import ledger_upto, stock_ledger
 from stockroom.sources.tables import Tables
 
 K = ("store_code", "barcode", "sal_barcode")
@@ -111,3 +111,32 @@ def stock_position(t: Tables, as_of, stores=None) -> DataFrame:
         qty(coalesce_zero("onhand_qty")).alias("on_hand_qty"),
         qty(coalesce_zero("pending_stock")).alias("pending_qty"),
     )
+
+
+def _last_closing(balances: DataFrame, before) -> DataFrame:
+    """Each key's last closing balance of a month that ended before a date."""
+    return balances.filter(F.col("month_end") < F.lit(before)).groupBy(*K).agg(
+        F.max_by("closing_qty", "month_end").alias("closing_qty"), F.max("month_end").alias("month_end"))
+
+
+def month_end_balances(t: Tables, previous: DataFrame | None = None, since=None) -> DataFrame:
+    """``K, month_end, closing_qty``: balance at the end of each month in which a batch moved.
+
+    With ``previous`` balances and ``since``, the first day of a month, only movements from that day on are
+    read and only their months returned. A window holds one row per month of a batch.
+    """
+    moved = stock_ledger(t).filter(F.col("txn_date").isNotNull() if since is None else F.col("txn_date") >= F.lit(since))
+    months = moved.groupBy(*K, F.last_day("txn_date").alias("month_end")).agg(qty(F.sum(_net())).alias("closing_qty"))
+    if previous is not None:
+        months = months.unionByName(_last_closing(previous, since))
+    upto = Window.partitionBy(*K).orderBy("month_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = months.withColumn("closing_qty", qty(F.sum("closing_qty").over(upto)))
+    return out if since is None else out.filter(F.col("month_end") >= F.lit(since))
+
+
+def balance_from_months(t: Tables, as_of) -> DataFrame:
+    """:func:`stock_qty` from stored month-end balances plus the movements of ``as_of``'s month."""
+    month = F.trunc(F.lit(as_of).cast("date"), "month")
+    moved = ledger_upto(t, as_of).filter(F.col("txn_date") >= month).select(*K, _net().alias("closing_qty"))
+    rows = moved.unionByName(_last_closing(t.month_end_balances, month).drop("month_end"))
+    return rows.groupBy(*K).agg(qty(F.sum("closing_qty")).alias("stock_qty"))

@@ -9,12 +9,17 @@ whether the run succeeds or fails; a failed run's new versions are removed too.
 Layout under ``target``::
 
     _commits/seq=<n>/          commit records (one row per table: its list of data paths); highest n is live
+    _applied/<run_id>          one empty file for each committed run
     runs/<run_id>/<attempt>/   one attempt of a run: staging/<table>, data/<table>, marks
 
 Facts are stored partitioned by month of ``txn_date`` (``txn_month=YYYY-MM-01``; NULL dates in the
 default partition). A new fact version reuses, by reference, every month directory before the cutoff's
 month and rewrites only the cutoff's month onward, including months that became empty. Masters are
-replaced whole. Nothing here assumes more than one writer at a time.
+replaced whole. Grant tables can be stored beside them, and closing balances per month can be kept: every
+refresh then brings them up to date in its own commit. One writer at a time is assumed.
+
+A source is a bundle of tables or a function of ``(table, cutoff)`` that returns a table in target shape,
+such as ``functools.partial(read_jdbc, spark, url)``: it is asked for facts from their cutoff only.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from stockroom.operators import access
+from stockroom.operators.balances import balance_from_months, month_end_balances
 from stockroom.operators.quality import IntegrityError, constraint_violations, require_unique
 from stockroom.plans import storage
 from stockroom.schemas import FACTS, MARK_NAMES, MASTERS, SYNC_LOG_SCHEMA, TABLE_SCHEMAS
@@ -46,8 +53,8 @@ COMMIT_SCHEMA = StructType(
     ]
 )
 ALL_TABLES = MASTERS + FACTS
-# Commit-record row whose "paths" list the run ids applied so far.
-RUNS_ROW = "_applied_runs"
+BALANCES = "month_end_balances"
+Source = Tables | Callable[[str, object], DataFrame]
 
 
 class RefreshError(RuntimeError):
@@ -101,17 +108,18 @@ class Published:
     run_id: str
     paths: dict[str, list[str]]
 
-    def tables(self, spark: SparkSession, through=None) -> Tables:
-        """The published tables; with ``through`` (a date), fact months after it are not read at all."""
-        paths = {k: v for k, v in self.paths.items() if k in ALL_TABLES}
-        if through is not None:
-            last = dt.date.fromisoformat(str(through)).replace(day=1).isoformat()
-            for fact in FACTS:
-                if fact in paths:
-                    paths[fact] = [p for p in paths[fact] if _keep_month(_month_of(p), last)]
+    def tables(self, spark: SparkSession, through=None, since=None) -> Tables:
+        """The published tables; fact months after ``through`` or before ``since`` (dates) are not read at all."""
+        paths = {k: v for k, v in self.paths.items() if k in TABLE_SCHEMAS}
+        first, last = [d and _first_day(d).isoformat() for d in (since, through)]
+        for fact in FACTS:
+            if fact in paths:
+                paths[fact] = [p for p in paths[fact] if _keep_month(_month_of(p), first, last)]
         return Tables(spark, paths)
 
     def sync_log(self, spark: SparkSession) -> DataFrame:
+        if "sync_log" not in self.paths:
+            return spark.createDataFrame([], SYNC_LOG_SCHEMA)
         return spark.read.schema(SYNC_LOG_SCHEMA).parquet(*self.paths["sync_log"])
 
 
@@ -145,14 +153,18 @@ def published(spark: SparkSession, target: str) -> Published | None:
     seq = _latest_seq(spark, target)
     if seq is None:
         return None
+    return _read_commit(spark, target, seq)
+
+
+def _read_commit(spark: SparkSession, target: str, seq: int) -> Published:
     rows = spark.read.schema(COMMIT_SCHEMA).json(storage.join(target, "_commits", f"seq={seq}")).collect()
     return Published(seq, rows[0]["run_id"], {r["table_name"]: list(r["paths"]) for r in rows})
 
 
-def committed_run_ids(spark: SparkSession, target: str) -> set[str]:
-    """Run ids applied so far, carried forward in every commit record."""
-    pub = published(spark, target)
-    return set(pub.paths.get(RUNS_ROW, [])) if pub is not None else set()
+def is_committed(spark: SparkSession, target: str, run_id: str) -> bool:
+    """Whether a run was committed: the live commit is its own, or a later commit left its mark."""
+    live = published(spark, target)
+    return live is not None and (live.run_id == run_id or storage.exists(spark, storage.join(target, "_applied", run_id)))
 
 
 def read_published(spark: SparkSession, target: str, through=None) -> Tables:
@@ -168,11 +180,14 @@ def read_published(spark: SparkSession, target: str, through=None) -> Tables:
 
 # Staging and versions --------------------------------------------------------------------------------
 
-def extract(source: Tables, table: str, cutoff=None) -> DataFrame:
+def extract(source: Source, table: str, cutoff=None) -> DataFrame:
     """Conformed extract of one source table: masters whole (prices collapsed), facts from ``cutoff``."""
-    df = conform(source[table], table)
-    if table == "product_stock":
-        return collapse_prices(df)
+    if callable(source):
+        df = source(table, cutoff)
+    else:
+        df = conform(source[table], table)
+        if table == "product_stock":
+            df = collapse_prices(df)
     if table in FACTS:
         return df.filter(F.col("txn_date") >= F.lit(cutoff).cast("date"))
     return df
@@ -197,7 +212,7 @@ def in_parallel(fn: Callable[[str], object], names: Iterable[str], workers: int
         return {name: f.result() for name, f in futures.items()}
 
 
-def stage(spark: SparkSession, source: Tables, staging_dir: str, cutoffs: dict[str, object],
+def stage(spark: SparkSession, source: Source, staging_dir: str, cutoffs: dict[str, object],
           on_staged: Callable[[str], None] | None = None, workers: int = 4) -> dict[str, int]:
     """Write each table's extract under ``staging_dir/<table>`` and count its rows.
 
@@ -214,14 +229,6 @@ def stage(spark: SparkSession, source: Tables, staging_dir: str, cutoffs: dict[s
     return in_parallel(one, ALL_TABLES, workers)
 
 
-def replace_master(staged: DataFrame) -> DataFrame:
-    """A master's new version: exactly the staged extract (rows gone from the source disappear).
-
-    The refresh job publishes the staged directory itself; this is the same rule as a transform.
-    """
-    return staged
-
-
 def replace_window(target: DataFrame, staged: DataFrame, cutoff) -> DataFrame:
     """Rows of ``target`` dated before ``cutoff`` or NULL-dated, plus every staged row.
 
@@ -232,8 +239,14 @@ def replace_window(target: DataFrame, staged: DataFrame, cutoff) -> DataFrame:
     return target.filter((d < F.lit(cutoff).cast("date")) | d.isNull()).unionByName(staged)
 
 
-def _keep_month(month: str | None, last: str) -> bool:
-    return month is None or month == NULL_MONTH or month <= last
+def _first_day(date) -> dt.date:
+    return dt.date.fromisoformat(str(date)).replace(day=1)
+
+
+def _keep_month(month: str | None, first: str | None, last: str | None) -> bool:
+    if month is None or month == NULL_MONTH:
+        return True
+    return (first is None or month >= first) and (last is None or month <= last)
 
 
 def _month_of(path: str) -> str | None:
@@ -243,6 +256,23 @@ def _month_of(path: str) -> str | None:
     return name.split("=", 1)[1]
 
 
+def month_paths(paths: list[str], months: Iterable) -> tuple[list[str], list[str]]:
+    """Split month directories into those of the given months (first days) and all others."""
+    chosen = {str(m) for m in months}
+    return [p for p in paths if _month_of(p) in chosen], [p for p in paths if _month_of(p) not in chosen]
+
+
+def write_months(spark: SparkSession, rows: DataFrame, out_dir: str, date: str = "txn_date") -> list[str]:
+    """Write rows partitioned by the month of ``date`` and return the month directories."""
+    rows = rows.withColumn(MONTH_COL, F.trunc(date, "month"))
+    # Rebalance by month: adaptive execution sizes the write tasks, splitting a month (or a key) that is
+    # too big for one task and packing small months together, so every month gets a bounded number of
+    # files; rows are then clustered by batch inside each file so row-group statistics stay selective.
+    rows = rows.hint("rebalance", MONTH_COL).sortWithinPartitions(MONTH_COL, "barcode", "sal_barcode", date)
+    rows.write.mode("overwrite").partitionBy(MONTH_COL).parquet(out_dir)
+    return storage.list_dirs(spark, out_dir)
+
+
 def fact_version(spark: SparkSession, table: str, previous: list[str] | None, staged: DataFrame, cutoff,
                  out_dir: str, staged_rows: int | None = None) -> list[str]:
     """Write a fact's new version and return its month directories.
@@ -264,21 +294,31 @@ def fact_version(spark: SparkSession, table: str, previous: list[str] | None, st
     if boundary:
         kept = read_table(spark, table, boundary).filter(F.col("txn_date") < F.lit(cutoff))
         rows = kept.unionByName(staged)
-    rows = rows.withColumn(MONTH_COL, F.trunc("txn_date", "month"))
-    # Rebalance by month: adaptive execution sizes the write tasks, splitting a month (or a key) that is
-    # too big for one task and packing small months together, so every month gets a bounded number of
-    # files; rows are then clustered by batch inside each file so row-group statistics stay selective.
-    rows = rows.hint("rebalance", MONTH_COL).sortWithinPartitions(MONTH_COL, "barcode", "sal_barcode", "txn_date")
-    rows.write.mode("overwrite").partitionBy(MONTH_COL).parquet(out_dir)
-    return carried + storage.list_dirs(spark, out_dir)
+    return carried + write_months(spark, rows, out_dir)
+
+
+def balance_version(spark: SparkSession, paths: dict[str, list[str]], since, out_dir: str) -> list[str]:
+    """Closing balances for the facts in ``paths``; months before ``since`` are reused, later ones written anew.
+
+    Without stored balances every month is written.
+    """
+    first = _first_day(since)
+    carried = [p for p in paths.get(BALANCES, []) if _month_of(p) < first.isoformat()]
+    facts = Published(0, "", {f: paths[f] for f in FACTS if f in paths})
+    if BALANCES in paths:
+        rows = month_end_balances(facts.tables(spark, since=first), read_table(spark, BALANCES, carried), first)
+    else:
+        rows = month_end_balances(facts.tables(spark))
+    return carried + write_months(spark, rows, out_dir, "month_end")
 
 
 def _write_commit(spark: SparkSession, target: str, run_id: str, paths: dict[str, list[str]], now,
                   previous: Published | None) -> int:
     # Number after every existing record, finished or not, so an abandoned record is never reused.
     seq = max([0, *_all_seqs(spark, target)]) + 1
-    runs = sorted(set(previous.paths.get(RUNS_ROW, [])) | {run_id}) if previous is not None else [run_id]
-    rows = [(run_id, name, p, str(now)) for name, p in paths.items()] + [(run_id, RUNS_ROW, runs, str(now))]
+    if previous is not None:
+        storage.mark(spark, storage.join(target, "_applied", previous.run_id))
+    rows = [(run_id, name, p, str(now)) for name, p in paths.items()]
     record = spark.createDataFrame(rows, COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(storage.join(target, "_commits", f"seq={seq}"))
     return seq
@@ -292,27 +332,29 @@ class RefreshResult:
     skipped: bool
     marks: DataFrame
     staged: dict[str, int]
+    cutoffs: dict[str, object]
 
 
-def refresh_all(spark: SparkSession, source: Tables, target: str, run_date, now, run_id: str | None = None,
+def refresh_all(spark: SparkSession, source: Source, target: str, run_date, now, run_id: str | None = None,
                 overlap_days: int = 30, on_staged: Callable[[str], None] | None = None,
-                key_collation: str | None = None) -> RefreshResult:
+                key_collation: str | None = None, keep_balances: bool = False) -> RefreshResult:
     """Refresh ``target`` from ``source``: validate, stage, audit, build versions, publish in one commit.
 
     A ``run_id`` already committed is skipped (the current marks are returned), which makes replays of
     the same extract idempotent. Without ``run_id`` a fresh one is used. Raises :class:`RefreshError`
     (publishing nothing) on a repeated master key, a NULL in a NOT NULL column or any failure.
     ``key_collation`` compares source master keys under a collation (such as ``UTF8_LCASE_RTRIM``).
+    ``keep_balances`` starts keeping closing balances per month; later refreshes continue by themselves.
     """
     check_overlap(overlap_days)
-    if run_id is not None and run_id in committed_run_ids(spark, target):
+    if run_id is not None and is_committed(spark, target, run_id):
         pub = published(spark, target)
-        return RefreshResult(run_id, True, pub.sync_log(spark), {})
+        return RefreshResult(run_id, True, pub.sync_log(spark), {}, {})
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
 
     try:
-        require_unique([("store_master", source.store_master, "store_code"),
-                        ("product_file", source.product_file, "barcode")], key_collation)
+        require_unique([("store_master", extract(source, "store_master"), "store_code"),
+                        ("product_file", extract(source, "product_file"), "barcode")], key_collation)
     except IntegrityError as e:
         raise RefreshError(f"source masters rejected: {e}") from e
 
@@ -334,7 +376,7 @@ def refresh_all(spark: SparkSession, source: Tables, target: str, run_date, now,
             b = bad[0]
             raise RefreshError(f"{b['table_name']}.{b['column_name']} would get {b['violations']} NULL value(s)")
 
-        paths: dict[str, list[str]] = {}
+        paths = dict(prev.paths) if prev is not None else {}
         for table in MASTERS:
             # The audited extract is the new version: move it out of staging rather than rewrite it.
             out = storage.join(attempt, "data", table)
@@ -347,6 +389,8 @@ def refresh_all(spark: SparkSession, source: Tables, target: str, run_date, now,
             return fact_version(spark, table, previous, staged[table], cutoffs[table], out)
 
         paths.update(in_parallel(version, FACTS))
+        if keep_balances or BALANCES in paths:
+            paths[BALANCES] = balance_version(spark, paths, min(cutoffs.values()), storage.join(attempt, "data", BALANCES))
 
         count_rows = spark.createDataFrame(
             [(MARK_NAMES[f], counts[f]) for f in FACTS], "table_name string, rows_synced long"
@@ -358,12 +402,95 @@ def refresh_all(spark: SparkSession, source: Tables, target: str, run_date, now,
 
         _write_commit(spark, target, run_id, paths, now, prev)
     except BaseException:
-        if run_id not in committed_run_ids(spark, target):  # a finished commit record names this attempt's data
+        if not is_committed(spark, target, run_id):  # a finished commit record names this attempt's data
             storage.remove_own(spark, attempt, scratch)
         raise
     storage.remove_own(spark, staging, scratch)
     pub = published(spark, target)
-    return RefreshResult(run_id, False, pub.sync_log(spark), counts)
+    return RefreshResult(run_id, False, pub.sync_log(spark), counts, cutoffs)
+
+
+# Other changes to a target ---------------------------------------------------------------------------
+
+def republish(spark: SparkSession, target: str, build: Callable[[str, dict[str, list[str]]], dict[str, list[str]]],
+              now, changed_since=None) -> None:
+    """Publish new versions of some tables in one commit; all other tables stay as they are.
+
+    ``build`` gets a fresh folder and the live paths, and returns the new paths of the tables it changed.
+    When facts change, ``changed_since`` is the first changed date: kept balances follow from there.
+    """
+    live, run_id, scratch = published(spark, target), f"change-{uuid.uuid4().hex[:12]}", storage.ScratchDirs()
+    attempt = scratch.new(storage.join(target, "runs", run_id), "attempt")
+    data, paths = storage.join(attempt, "data"), dict(live.paths) if live is not None else {}
+    try:
+        paths.update(build(data, dict(paths)))
+        if changed_since is not None and BALANCES in paths:
+            paths[BALANCES] = balance_version(spark, paths, changed_since, storage.join(data, BALANCES))
+        _write_commit(spark, target, run_id, paths, now, live)
+    except BaseException:
+        if not is_committed(spark, target, run_id):
+            storage.remove_own(spark, attempt, scratch)
+        raise
+
+
+def save_tables(spark: SparkSession, target: str, frames: dict[str, DataFrame], now) -> None:
+    """Store whole tables in ``target``, together or not at all; for example the grant tables."""
+    def build(data: str, _: dict[str, list[str]]) -> dict[str, list[str]]:
+        out = {}
+        for name, df in frames.items():
+            path = storage.join(data, name)
+            if name in FACTS:
+                out[name] = write_months(spark, df, path)
+            else:
+                df.write.parquet(path)
+                out[name] = [path]
+        return out
+
+    republish(spark, target, build, now, FLOOR if set(frames) & set(FACTS) else None)
+
+
+def save_grants(spark: SparkSession, target: str, now, stores: DataFrame | None = None,
+                categories: DataFrame | None = None, caller: str | None = None) -> None:
+    """Apply changes of store and category grants to those stored in ``target``, all or nothing.
+
+    An unknown store or category raises :class:`stockroom.operators.access.GrantError` and changes nothing.
+    """
+    t, frames = read_published(spark, target), {}
+    if stores is not None:
+        frames["user_store_access"] = access.set_store_grants(t, stores, caller)
+    if categories is not None:
+        frames["user_category_access"] = access.set_category_grants(t, categories, caller)
+    save_tables(spark, target, frames, now)
+
+
+def stock_on(spark: SparkSession, target: str, as_of) -> DataFrame:
+    """Balance per store and batch on a date, from kept month-end balances and that month's movements alone."""
+    live = published(spark, target)
+    if live is None or BALANCES not in live.paths:
+        raise ValueError(f"{target} keeps no month-end balances; refresh it with keep_balances=True")
+    return balance_from_months(live.tables(spark, through=as_of, since=as_of), as_of)
+
+
+def unused_folders(spark: SparkSession, target: str, keep: int = 2) -> list[str]:
+    """Data folders that none of the newest ``keep`` commits uses, leftovers of failed runs included.
+
+    Nothing is deleted here. Call it while no refresh is running; what it lists can then be removed without
+    harm to the kept commits.
+    """
+    if keep < 1:
+        raise ValueError("at least the live commit must be kept")
+    done = [n for n in sorted(_all_seqs(spark, target), reverse=True)
+            if storage.exists(spark, storage.join(target, "_commits", f"seq={n}", "_SUCCESS"))][:keep]
+    used = {storage.qualified(spark, p) for n in done for ps in _read_commit(spark, target, n).paths.values() for p in ps}
+    above = {p.rsplit("/", depth)[0] for p in used for depth in range(1, p.count("/"))}
+    unused, left = [], storage.list_dirs(spark, storage.join(target, "runs"))
+    while left:
+        path = left.pop()
+        if path in above:
+            left += storage.list_dirs(spark, path)
+        elif path not in used:
+            unused.append(path)
+    return sorted(unused)
 
 
 def table_counts(spark: SparkSession, target: str) -> DataFrame:

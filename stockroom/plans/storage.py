@@ -23,6 +23,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, as :func:`list_dirs` gives it."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        fs.create(p).close()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the sub-directories of ``path`` (hidden ``_``/``.`` entries skipped)."""
     fs, p = _fs(spark, path)

@@ -70,6 +70,9 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     ),
     "user_store_access": _s(("user_id", S), ("store_code", S)),
     "user_category_access": _s(("user_id", S), ("category", S)),
+    "month_end_balances": _s(
+        ("store_code", S), ("barcode", S), ("sal_barcode", S), ("month_end", D), ("closing_qty", QTY)
+    ),
     "admin_users": _s(("user_id", S)),
     "users": _s(("user_id", S), ("email", S)),
 }

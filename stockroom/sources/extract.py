@@ -65,8 +65,12 @@ def extract_since(t: Tables, target: str, cutoff) -> DataFrame:
 
 
 def jdbc_query(spec: SourceSpec, cutoff=None) -> str:
-    """The SELECT sent to the source for one table (columns in target order, cutoff bound inline)."""
+    """The SELECT sent to the source for one table (cutoff bound inline; prices collapsed per batch)."""
     cols = ", ".join(spec.source_columns)
+    if spec.target == "product_stock":
+        barcode, batch, *prices = spec.source_columns
+        maxima = ", ".join(f"MAX({c}) AS {c}" for c in (barcode, *prices))
+        return f"SELECT {batch}, {maxima} FROM {spec.source_table} GROUP BY {batch}"
     sql = f"SELECT {cols} FROM {spec.source_table}"
     if spec.is_fact and cutoff is not None:
         sql += f" WHERE {spec.date_column} >= '{cutoff}'"
@@ -92,5 +96,4 @@ def read_jdbc(spark, url: str, target: str, cutoff=None, properties: Mapping[str
             .option("upperBound", str(upper_bound))
             .option("numPartitions", str(num_partitions or 8))
         )
-    df = conform(reader.load(), target, spec.source_columns)
-    return collapse_prices(df) if target == "product_stock" else df
+    return conform(reader.load(), target, spec.source_columns)
