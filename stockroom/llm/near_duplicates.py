@@ -6,13 +6,15 @@ token under that level's hash. Nodes of at most ``LEAF`` members are compared ex
 what still shares a large node after the last level has the same smallest token ``LEVELS`` times over and
 is kept together without comparing. This yields families of texts that may be alike. Within each family
 the full sets are compared exactly, in blocks of bounded size, so no pairs are written out and no family
-has to fit in one task.
+has to fit in one task. What is already known to belong together isn't compared again, so that a family of
+very many near copies costs work in proportion to its size.
 
 A pair at the least similarity shares all levels of a tree with probability 0.85 ** 4, so twelve trees miss
 it with probability below 0.0002, and far more rarely where nodes are small.
 
 Defined results: null texts and texts without words have no shingles and are linked with nothing; a text of
-fewer than five words is one shingle. Rows repeated with one doc_id get equal results.
+fewer than five words is one shingle. Rows repeated with one doc_id get equal results. Rows without a doc_id
+can't be named in a result and are left out.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stockroom.llm.components import connect
 from stockroom.llm.workspace import Workspace
@@ -33,6 +35,8 @@ TREES, LEVELS, LEAF = 12, 4, 64
 AGREE = 31
 #: Shingles and documents in a block of exact comparisons, and rows up to which a list of ids is broadcast.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS, BROADCAST_ROWS = 100_000, 200, 2_000_000
+#: Times that the documents of a large family are dealt into random blocks.
+ROUNDS = 3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HASHES = np.random.default_rng(5).integers(1, 2 ** 63, TREES * LEVELS, dtype=np.uint64) | np.uint64(1)
 
@@ -139,13 +143,57 @@ def _families(classes: DataFrame, work: Workspace) -> DataFrame:
     return connect(compared.union(deep.select("hub", "rep")), work, "family")
 
 
+def _blocks() -> Column:
+    """Blocks of exact comparisons that a group of documents fills."""
+    return F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS))
+
+
+def _large_family_links(members: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+    """Links within families that fill several blocks, enough to connect all that belong together.
+
+    Comparing the documents of random blocks a few times connects most near copies, with work in proportion
+    to their number. After that only documents of different groups are compared: a group that fills blocks of
+    its own meets the other blocks, never itself.
+    """
+    random = None
+    for i in range(ROUNDS):
+        found = (sets.groupBy("root", F.pmod(F.xxhash64("doc_id", F.lit(i)), "blocks").alias("block"))
+                 .applyInPandas(_confirm, "a long, b long"))
+        random = found if random is None else random.union(found)
+    random = work.write(random, "random-links")
+    groups = connect(random, work, "groups").select(F.col("node").alias("doc_id"), F.col("root").alias("found"))
+    members = members.join(groups, "doc_id", "left").withColumn("group", F.coalesce("found", "doc_id"))
+    own = members.groupBy("root", "group").agg(_blocks().alias("own")).filter("own > 1").select(
+        "root", "group", F.col("group").alias("alone"))  # null for the rest, which share blocks
+    members = work.write(members.join(own, ["root", "group"], "left").select("doc_id", "root", "alone", "n_shingles"), "grouped")
+    ranges = members.groupBy("root", "alone").agg(_blocks().alias("own"))
+    family = Window.partitionBy("root")
+    ranges = ranges.select(
+        F.col("root").alias("family"), F.col("alone").alias("range"), "own",
+        F.sum("own").over(family.orderBy("alone")).alias("end"), F.sum("own").over(family).alias("total"))
+
+    def numbers(low: Column, high: Column) -> Column:
+        return F.when(low < high, F.sequence(low, high - 1)).otherwise(F.array().cast("array<bigint>"))
+
+    zero, start = F.lit(0).cast("long"), F.col("end") - F.col("own")
+    others = F.when(F.col("alone").isNull(), numbers(zero, F.col("total"))).otherwise(
+        F.concat(numbers(zero, start), numbers(F.col("end"), F.col("total"))))
+    placed = members.join(ranges, (F.col("root") == F.col("family")) & F.col("alone").eqNullSafe(F.col("range"))).select(
+        "doc_id", (start + F.pmod(F.xxhash64("doc_id"), "own")).alias("block"), F.explode(others).alias("other"))
+    between = (sets.join(placed, "doc_id").select("doc_id", "root", "items", "block", "other")
+               .groupBy("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+               .applyInPandas(_confirm, "a long, b long"))
+    return random.union(between)
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each document; links need 85 % of shared shingles.
 
     ``component_id`` is the smallest doc_id that links lead to; that document is the one kept.
     """
     work = Workspace(documents.sparkSession, "near-duplicates")
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).filter(
+        "doc_id is not null")
     described = work.write(texts.mapInPandas(
         _describe, "doc_id long, n_shingles long, set_key binary, sketch array<int>"), "described")
     classes = work.write(described.filter("n_shingles > 0").groupBy("set_key").agg(
@@ -154,23 +202,25 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     families = _families(classes.drop("set_key"), work)
     members = families.union(families.select(F.col("root").alias("node"), "root").distinct()).join(
         classes.select(F.col("rep").alias("node"), "n_shingles"), "node")
-    blocks = members.groupBy("root").agg(F.greatest(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"))
-    members = work.write(members.join(blocks, "root").select(
-        F.col("node").alias("doc_id"), "root", "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")), "members")
+    members = work.write(members.join(members.groupBy("root").agg(_blocks().alias("blocks")), "root").select(
+        F.col("node").alias("doc_id"), "root", "blocks", "n_shingles"), "members")
 
     def with_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch["items"] = [shingles(t).tobytes() for t in batch.pop("text")]
             yield batch
 
-    chosen = F.broadcast(members) if members.count() <= BROADCAST_ROWS else members
-    links = (texts.join(chosen, "doc_id").select("doc_id", "root", "blocks", "block", "text")
-             .mapInPandas(with_items, "doc_id long, root long, blocks long, block long, items binary")
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .groupBy("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-             .applyInPandas(_confirm, "a long, b long"))
+    def sets(chosen: DataFrame) -> DataFrame:
+        chosen = chosen.drop("n_shingles")
+        chosen = F.broadcast(chosen) if rows <= BROADCAST_ROWS else chosen
+        return texts.join(chosen, "doc_id").select("doc_id", "root", "blocks", "text").mapInPandas(
+            with_items, "doc_id long, root long, blocks long, items binary")
+
+    rows, most = members.agg(F.count("*"), F.coalesce(F.max("blocks"), F.lit(0))).first()
+    links = sets(members.filter("blocks = 1")).groupBy("root").applyInPandas(_confirm, "a long, b long")
+    if most > 1:
+        large = members.filter("blocks > 1")
+        links = links.union(_large_family_links(large, work.write(sets(large), "large-families"), work))
     roots = connect(links, work, "links")
     return (described.join(classes.select("set_key", "rep"), "set_key", "left")
             .join(roots.select(F.col("node").alias("rep"), "root"), "rep", "left")

@@ -52,6 +52,21 @@ def test_large_group_of_copies_and_a_shared_passage(documents, prose, monkeypatc
     check(documents, near + passage)
 
 
+def test_a_family_with_several_large_groups_and_loose_texts(documents, prose, monkeypatch):
+    monkeypatch.setattr(nd, "LEAF", 2)
+    monkeypatch.setattr(nd, "BLOCK_DOCUMENTS", 5)
+    shared, rng = prose(3, 150), random.Random(2)
+    texts = [f"{shared} {prose(group, 50)} {prose(500 + 40 * group + i, 2)}" for group in range(3) for i in range(40)]
+    texts += [f"{shared} {prose(900 + i, 60)}" for i in range(40)]
+    rng.shuffle(texts)
+    check(documents, list(enumerate(texts)))
+
+
+def test_rows_without_an_id_are_left_out(documents):
+    rows = [(None, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f")]
+    assert [tuple(r) for r in nd.near_duplicates(documents(rows)).collect()] == [(2, 2, 2, True)]
+
+
 def test_odd_rows(documents):
     long_text = " ".join(map(str, range(30_000)))
     check(documents, [(1, None), (2, ""), (3, " \n\t"), (4, "One two"), (5, "one\vTWO"), (6, "é two"), (7, "É two"),
