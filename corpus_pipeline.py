@@ -20,9 +20,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The first document of each group of near-duplicates; rows without an id stay."""
+    copies = near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
