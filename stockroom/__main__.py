@@ -4,7 +4,8 @@
                         [--always-list CODE ...] [--stores CODE ...]
 
 ``<job>`` is any function of :mod:`stockroom.plans.jobs` (``store_report``, ``item_report``,
-``pending_stock``, ...). The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
+``pending_stock``, ...). ``<out_dir>`` must not exist yet; files are written in no particular order, which
+saves a sort. The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
 settings are taken from ``spark-submit``.
 """
 
@@ -35,7 +36,7 @@ def main(argv=None) -> int:
     if fn is None or not callable(fn) or args.job.startswith("_") or args.job == "tables":
         parser.error(f"unknown job {args.job!r}")
     accepted = inspect.signature(fn).parameters
-    kwargs = {}
+    kwargs = {"sort": False} if "sort" in accepted else {}
     for name, value in (("as_of", args.as_of), ("user_id", args.user_id), ("always_list", args.always_list),
                         ("stores", args.stores)):
         if value is not None:
@@ -43,7 +44,7 @@ def main(argv=None) -> int:
                 parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
             kwargs[name] = value
     spark = SparkSession.builder.appName(f"stockroom-{args.job}").getOrCreate()
-    fn(spark, args.tables_dir, **kwargs).write.mode("overwrite").parquet(args.out_dir)
+    fn(spark, args.tables_dir, **kwargs).write.parquet(args.out_dir)
     return 0
 
 

@@ -98,27 +98,27 @@ def listed_position(spark, tables_dir, as_of=REPORT_DATE, stores=None, categorie
 
 
 def store_report(spark, tables_dir, as_of=REPORT_DATE, stores=None, categories=None, sub_categories=None,
-                 user_id=None, always_list=ALWAYS_LIST) -> DataFrame:
+                 user_id=None, always_list=ALWAYS_LIST, sort=True) -> DataFrame:
     return reports.store_report(tables(spark, tables_dir), as_of, stores, categories, sub_categories, user_id,
-                                always_list)
+                                always_list, sort)
 
 
 def item_report(spark, tables_dir, as_of=REPORT_DATE, stores=None, categories=None, sub_categories=None,
-                user_id=None, always_list=ALWAYS_LIST) -> DataFrame:
+                user_id=None, always_list=ALWAYS_LIST, sort=True) -> DataFrame:
     return reports.item_report(tables(spark, tables_dir), as_of, stores, categories, sub_categories, user_id,
-                               always_list)
+                               always_list, sort)
 
 
 def batch_report(spark, tables_dir, as_of=REPORT_DATE, stores=None, categories=None, sub_categories=None,
-                 user_id=None, always_list=ALWAYS_LIST) -> DataFrame:
+                 user_id=None, always_list=ALWAYS_LIST, sort=True) -> DataFrame:
     return reports.batch_report(tables(spark, tables_dir), as_of, stores, categories, sub_categories, user_id,
-                                always_list)
+                                always_list, sort)
 
 
 def batch_search(spark, tables_dir, search="199%-0_", as_of=REPORT_DATE, stores=None, categories=None,
-                 sub_categories=None, user_id=None, always_list=ALWAYS_LIST) -> DataFrame:
+                 sub_categories=None, user_id=None, always_list=ALWAYS_LIST, sort=True) -> DataFrame:
     return reports.batch_search(tables(spark, tables_dir), as_of, search, stores, categories, sub_categories,
-                                user_id, always_list)
+                                user_id, always_list, sort)
 
 
 def dead_stock(spark, tables_dir, as_of=REPORT_DATE, idle_days=90, leave_out=(CENTRAL_WAREHOUSE,)) -> DataFrame:

@@ -1,6 +1,7 @@
 """The command-line runner writes a job's result as Parquet."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from conftest import data_dir
 from stockroom.__main__ import main
@@ -13,6 +14,14 @@ def test_cli_writes_a_report(spark, scratch_dir):
     assert written.count() > 0 and "on_hand_stock_qty" in written.columns
 
 
+def test_cli_keeps_what_is_in_the_output_folder(spark, scratch_dir):
+    out = f"{scratch_dir}/taken"
+    spark.range(3).write.parquet(out)
+    with pytest.raises(AnalysisException):
+        main(["all_stores", data_dir("sf0.001"), out])
+    assert spark.read.parquet(out).count() == 3
+
+
 def test_cli_rejects_unknown_jobs_and_options(scratch_dir):
     with pytest.raises(SystemExit):
         main(["no_such_job", data_dir("sf0.001"), f"{scratch_dir}/x"])
