@@ -13,7 +13,7 @@ from stockroom.llm import (contamination, language, near_duplicates as duplicate
                            sharding, token_counts)
 from stockroom.sources.tables import table_path
 
-SEQUENCE_TOKENIZER, COUNT_VOCABULARY = "word_bpe_49k.json", "piece_bpe_32k.model"
+SEQUENCE_TOKENIZER = "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,9 +75,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number of unigram tokens of every document."""
-    return read(spark, tables_dir, "documents").select(
-        "doc_id", token_counts.count_tokens(F.col("text"), tokenizer_file(COUNT_VOCABULARY)).alias("n_tokens"))
+    """Number of unigram tokens of every document, by a vocabulary learned from a sample of them."""
+    documents = read(spark, tables_dir, "documents")
+    return documents.select(
+        "doc_id", token_counts.count_tokens(F.col("text"), token_counts.learn_vocabulary(documents)).alias("n_tokens"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

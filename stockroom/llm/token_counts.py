@@ -6,36 +6,58 @@ vocabulary score ``UNKNOWN_PENALTY`` below the worst entry and count as their UT
 vocabulary has all byte entries, otherwise a run of them counts once.
 
 A space starts a new word, and pieces never reach across words, so each word is segmented once per worker.
-Defined results: null and empty texts have 0 tokens. Texts are read whole.
+The vocabulary can be learned from the corpus itself: from a passage of up to ``PASSAGE`` characters in each of
+about ``PASSAGES`` documents. Counting reads all texts whole. Defined results: null and empty texts have 0 tokens.
 """
 
 from __future__ import annotations
 
-import os
+import io
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from sentencepiece import sentencepiece_model_pb2
+
+from stockroom.llm.workspace import bounded_sample
 
 SPACE, UNKNOWN_PENALTY = "▁", 10.0
+#: Most entries of a learned vocabulary, and the sample it is learned from on Spark's driver.
+ENTRIES, PASSAGES, PASSAGE = 32_000, 5000, 2000
 #: Words whose counts a worker remembers, and the longest such word.
 MEMORY, LONGEST = 1_000_000, 40
-_LOADED: dict[str, "UnigramCounter"] = {}
 
 
-def read_vocabulary(path: str) -> list[tuple[str, float]]:
-    """Pieces and scores of a sentencepiece model file."""
-    model = sentencepiece.SentencePieceProcessor(model_file=os.fspath(path))
-    return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
+def learn_vocabulary(documents: DataFrame, text: str = "text", key: str = "doc_id") -> bytes:
+    """A sentencepiece unigram model of a corpus; the same corpus gives the same model."""
+    rows = documents.filter(F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(key).cast("string").alias("key"), F.lit(1).alias("all"))
+    start = F.pmod(F.xxhash64("key", F.lit("start")), F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1) + 1
+    sample = bounded_sample(rows, "all", F.col("key"), PASSAGES).select(F.col("text").substr(start.cast("int"), F.lit(PASSAGE))).collect()
+    model = io.BytesIO()
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(sorted(row[0] for row in sample) + ["a"]),  # training fails without any word
+        model_writer=model, model_type="unigram", vocab_size=ENTRIES, hard_vocab_limit=False, byte_fallback=True,
+        normalization_rule_name="identity", remove_extra_whitespaces=False, max_sentence_length=8 * PASSAGE,
+        num_threads=4, minloglevel=2)
+    return model.getvalue()
+
+
+def read_vocabulary(model: bytes) -> list[tuple[str, float]]:
+    """Pieces and log-probabilities of a sentencepiece unigram model; other kinds hold no probabilities."""
+    parsed = sentencepiece_model_pb2.ModelProto.FromString(model)
+    if parsed.trainer_spec.model_type != sentencepiece_model_pb2.TrainerSpec.UNIGRAM:
+        raise ValueError("not a unigram model: its scores are no log-probabilities")
+    return [(piece.piece, piece.score) for piece in parsed.pieces]
 
 
 class UnigramCounter:
     def __init__(self, vocabulary: list[tuple[str, float]]) -> None:
         self.automaton = ahocorasick.Automaton()
         for piece, score in vocabulary:
-            if piece:
+            if piece and score < 0:  # special entries score 0 and match no text
                 self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
@@ -82,14 +104,19 @@ class UnigramCounter:
         return total
 
 
-def count_tokens(text: Column, vocabulary_path: str) -> Column:
-    """Column of token counts for a column of texts; each worker loads the vocabulary once."""
+@lru_cache(maxsize=1)
+def _counter(model: bytes) -> UnigramCounter:
+    return UnigramCounter(read_vocabulary(model))
+
+
+def count_tokens(text: Column, model: bytes) -> Column:
+    """Column of token counts for a column of texts; each worker loads the unigram model once."""
+    read_vocabulary(model)
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        if vocabulary_path not in _LOADED:
-            _LOADED[vocabulary_path] = UnigramCounter(read_vocabulary(vocabulary_path))
+        counter = _counter(model)
         for batch in batches:
-            yield pd.Series([_LOADED[vocabulary_path].count(t) for t in batch], dtype="int64")
+            yield pd.Series([counter.count(t) for t in batch], dtype="int64")
 
     return count(text)

@@ -3,13 +3,13 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 from tokenizers.pre_tokenizers import Metaspace
 
-from stockroom.llm import token_counts
+from stockroom.llm import jobs, token_counts
 
-PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 TEXTS = ["", "a", " a", "a  b ", "The quick brown fox", "naïve Ünïcode 日本語 🙂🙂 x", "tab\tand\nline", "word " * 5000, "aaaaaaaaaaaaaa" * 30, "▁▁ a▁b"]
 
 
@@ -19,13 +19,36 @@ def reference(vocabulary, byte_fallback):
     return tokenizer
 
 
-def test_counts_equal_the_tokenizers(documents):
-    vocabulary = token_counts.read_vocabulary(PATH)
-    tokenizer = reference(vocabulary, True)
-    found = documents(list(enumerate([*TEXTS, None]))).select("doc_id", token_counts.count_tokens(F.col("text"), PATH).alias("n")).collect()
+def test_counts_equal_the_tokenizers(documents, prose):
+    model = token_counts.learn_vocabulary(documents([(i, f"The quick {prose(i)}") for i in range(50)]))
+    tokenizer = reference(token_counts.read_vocabulary(model), True)
+    found = documents(list(enumerate([*TEXTS, None]))).select("doc_id", token_counts.count_tokens(F.col("text"), model).alias("n")).collect()
     assert [r["n"] for r in sorted(found)] == [len(tokenizer.encode(t).ids) for t in TEXTS] + [0]
 
 
+def test_documents_are_counted_as_by_a_trained_tokenizer(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    texts = {r["doc_id"]: r["text"] for r in jobs.read(spark, folder, "documents").collect()}
+    tokenizer = SentencePieceProcessor(model_proto=token_counts.learn_vocabulary(jobs.read(spark, folder, "documents")))
+    found = {r["doc_id"]: r["n_tokens"] for r in jobs.document_tokens(spark, folder).collect()}
+    assert found == {i: len(tokenizer.encode(t or "")) for i, t in texts.items()}
+
+
+def test_special_entries_are_plain_text(documents):
+    model = token_counts.learn_vocabulary(documents([(1, "a <s>b</s> c"), (2, None)]))
+    counter, text = token_counts.UnigramCounter(token_counts.read_vocabulary(model)), "a <s>b</s> <0x41> <unk>"
+    assert counter.count(text) == len(SentencePieceProcessor(model_proto=model).encode(text))
+
+
+def test_merge_ranks_are_refused():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file, pytest.raises(ValueError):
+        token_counts.count_tokens(F.lit("a"), file.read())
+
+
+def test_corpus_without_words(documents):
+    assert token_counts.read_vocabulary(token_counts.learn_vocabulary(documents([(1, None), (2, "")])))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_ties_and_unknown_runs(seed):
     rng = random.Random(seed)
