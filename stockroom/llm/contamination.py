@@ -1,8 +1,9 @@
 """Find benchmark questions in documents, also those asked again with other numbers, names or units.
 
 Texts are reduced to templates: numbers, units after a number and names inside a sentence become typed
-placeholders. Every window of eight template words of a document is looked up among the benchmark's windows
-by hash. Where they meet, the placeholders' contents are compared: a question that was only
+placeholders. A second template also opens capitalised words that begin a sentence, which may be names too; a
+match by either counts. Every window of eight template words of a document is looked up among the benchmark's
+windows by hash. Where they meet, the placeholders' contents are compared: a question that was only
 re-parameterised replaces equal values by equal values, chance matches don't.
 
 Defined results: null texts and items of fewer than eight words match nothing; a repeated item or document
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 WINDOW = 8
 #: Marks before a word whose place a template keeps open.
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
+#: Mark of other capitalised words: a name's place in the second template, a plain word in the first.
+INITIAL = "\x04"
 #: Least share of an item's windows that a document must hold.
 LEAST_SHARE = 0.4
 #: Benchmark windows are broadcast up to this number (about 100 bytes each); beyond it, both sides are shuffled.
@@ -27,20 +30,23 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml l gal s sec min h hr hours m
 def normalise(text: Column) -> Column:
     """Lower-case words with single spaces; names, numbers and units start with a control character as their mark."""
     text = F.regexp_replace(F.coalesce(text, F.lit("")), r"\x20(?<=[^.!?\s]\x20)(?=\p{Lu}\p{Ll})", f" {NAME}")
+    text = F.regexp_replace(text, rf"(\p{{Lu}})(?<![\p{{L}}\p{{M}}\p{{N}}{NAME}]\p{{Lu}})(?=\p{{Ll}})", f"{INITIAL}$1")
     text = F.regexp_replace(text, r"[.,](?<=[0-9].)(?=[0-9])", "")
     text = F.regexp_replace(text, rf"([0-9])\x20?(?=(?:{UNITS.replace(' ', '|')})\b)", f"$1 {UNIT}")
-    text = F.regexp_replace(F.concat(F.lit(" "), F.lower(text)), rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{UNIT}]+", " ")
+    text = F.regexp_replace(F.concat(F.lit(" "), F.lower(text)), rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{UNIT}{INITIAL}]+", " ")
     return F.trim(F.regexp_replace(text, r"\x20(?=[0-9])", f" {NUMBER}"))
 
 
 def _windows(table: DataFrame) -> DataFrame:
-    """``table`` with a row for each window of its column ``norm``: where it starts, and its template's hash."""
-    template = F.split(F.regexp_replace("norm", rf"([{NAME}{NUMBER}{UNIT}])[^\x20]+", "$1"), " ")
-    last = F.size("template") - WINDOW
-    return (table.withColumn("template", template)
+    """``table`` with a row for each window of its column ``norm``: where it starts, and its templates' hashes."""
+    template = F.regexp_replace("norm", rf"([{NAME}{NUMBER}{UNIT}])[^\x20]+", "$1")
+    last = F.size("first") - WINDOW
+    hashes = [F.xxhash64(*[F.get(name, F.col("at") + i) for i in range(WINDOW)]) for name in ("first", "second")]
+    return (table.withColumns({"first": F.split(F.translate(template, INITIAL, ""), " "),
+                               "second": F.split(F.regexp_replace(template, rf"{INITIAL}[^\x20]+", NAME), " ")})
             .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-            .withColumn("window", F.xxhash64(*[F.get("template", F.col("at") + i) for i in range(WINDOW)]))
-            .drop("template"))
+            .withColumn("window", F.explode(F.array_distinct(F.array(*hashes))))
+            .drop("first", "second"))
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -58,7 +64,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         asked = F.broadcast(asked)
     texts = documents.select(F.col(id_column).alias("doc"), normalise(F.col(text_column)).alias("norm"))
     pairs = F.arrays_zip("item_words", _words("norm", "at").alias("doc_words"))
-    filled = F.filter(pairs, lambda p: p["item_words"].substr(1, 1).isin(NAME, NUMBER, UNIT))
+    filled = F.transform(F.filter(pairs, lambda p: p["item_words"].substr(1, 1).isin(NAME, NUMBER, UNIT, INITIAL)), lambda p: F.struct(
+        *[F.translate(p[side], INITIAL + NAME, "").alias(side) for side in ("item_words", "doc_words")]))
     runs = (_windows(texts).join(asked, "window")
             .groupBy("doc", "item", "version", (F.col("at") - F.col("item_at")).alias("shift"))
             .agg(F.count_distinct("item_at").alias("found"), F.flatten(F.collect_set(filled)).alias("filled")))

@@ -37,3 +37,9 @@ def test_odd_rows(found, prose):
 def test_many_questions_without_broadcast(found, monkeypatch):
     monkeypatch.setattr(contamination, "BROADCAST_WINDOWS", 0)
     assert found([(1, QUESTION)]) == {(1, 1): False}
+
+
+def test_names_that_begin_sentences(found):
+    item = "Tom has 5 apples and buys 3 more. Tom gives 2 apples to Ann. How many apples does Tom have left?"
+    again = "Sam has 7 apples and buys 4 more. Sam gives 6 apples to Sue. How many apples does Sam have left?"
+    assert found([(1, again), (2, item), (3, item.lower())], [(1, item)]) == {(1, 1): True, (2, 1): False, (3, 1): False}
