@@ -4,7 +4,9 @@ Texts are reduced to templates: numbers, units after a number and names inside a
 placeholders. A second template also opens capitalised words that begin a sentence, which may be names too; a
 match by either counts. Every window of eight template words of a document is looked up among the benchmark's
 windows by hash. Where they meet, the placeholders' contents are compared: a question that was only
-re-parameterised replaces equal values by equal values, chance matches don't.
+re-parameterised replaces a name by the same name throughout, chance matches don't. Windows that go against a
+name's most frequent replacement are dropped. Numbers and units change independently of each other. A window
+with fewer than ``LEAST_WORDS`` words outside placeholders says nothing once they are refilled, and must be equal.
 
 Defined results: null texts and items of fewer than eight words match nothing; a repeated item or document
 matches once. Texts are read whole.
@@ -21,6 +23,7 @@ NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
 INITIAL = "\x04"
 #: Least share of an item's windows that a document must hold.
 LEAST_SHARE = 0.4
+LEAST_WORDS = 2
 #: Benchmark windows are broadcast up to this number (about 100 bytes each); beyond it, both sides are shuffled.
 BROADCAST_WINDOWS = 500_000
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml l gal s sec min h hr hours minutes seconds days weeks months years "
@@ -65,13 +68,17 @@ def leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     texts = documents.select(F.col(id_column).alias("doc"), normalise(F.col(text_column)).alias("norm"))
     pairs = F.arrays_zip("item_words", _words("norm", "at").alias("doc_words"))
     filled = F.transform(F.filter(pairs, lambda p: p["item_words"].substr(1, 1).isin(NAME, NUMBER, UNIT, INITIAL)), lambda p: F.struct(
+        p["item_words"].substr(1, 1).isin(NAME, INITIAL).alias("name"),
         *[F.translate(p[side], INITIAL + NAME, "").alias(side) for side in ("item_words", "doc_words")]))
     runs = (_windows(texts).join(asked, "window")
             .groupBy("doc", "item", "version", (F.col("at") - F.col("item_at")).alias("shift"))
-            .agg(F.count_distinct("item_at").alias("found"), F.flatten(F.collect_set(filled)).alias("filled")))
-    values = F.array_distinct(F.transform("filled", lambda p: p["item_words"]))
-    consistent = runs.filter(F.size(F.array_distinct("filled")) == F.size(values)).withColumn(
-        "reworded", F.exists("filled", lambda p: p["item_words"] != p["doc_words"]))
+            .agg(F.collect_set(F.struct("item_at", filled.alias("filled"))).alias("windows")))
+    # Conditions on placeholders come after the grouping: within the join they would keep it from being compiled.
+    runs = runs.withColumn("windows", F.transform("windows", _judged)).withColumn("windows", F.filter(
+        "windows", lambda w: ~w["changed"] | (w["places"] <= WINDOW - LEAST_WORDS)))
+    consistent = runs.withColumn("windows", _consistent("windows")).filter(F.size("windows") > 0).select(
+        "doc", "item", "version", F.size(F.array_distinct("windows.item_at")).alias("found"),
+        F.exists("windows", lambda w: w["changed"]).alias("reworded"))
     sizes = items.groupBy("item").agg(F.max(F.size(F.split("norm", " ")) - (WINDOW - 1)).alias("windows"))
     return (consistent.groupBy("doc", "item", "version").agg(F.sum("found").alias("found"), F.max("reworded").alias("reworded"))
             .groupBy("doc", "item").agg(F.max("found").alias("found"), F.min("reworded").alias("reworded"))
@@ -81,5 +88,25 @@ def leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
             .filter(F.col("share") >= LEAST_SHARE))
 
 
+def _judged(window: Column) -> Column:
+    names = F.transform(F.filter(window["filled"], lambda p: p["name"]), lambda p: p.dropFields("name"))
+    return F.struct(window["item_at"].alias("item_at"), F.size(window["filled"]).alias("places"), F.array_distinct(names).alias("names"),
+                    F.exists(window["filled"], lambda p: p["item_words"] != p["doc_words"]).alias("changed"))
+
+
+def _consistent(windows: str) -> Column:
+    """The windows in which every name has the replacement that it has in most windows."""
+    every = F.flatten(F.transform(windows, lambda w: w["names"]))
+    pairs = F.array_distinct(every)
+    counted = F.transform(pairs, lambda p: F.struct(
+        F.size(F.filter(every, lambda q: q == p)).alias("n"), p["doc_words"].alias("doc_words"), p["item_words"].alias("item_words")))
+    usual = F.transform(
+        F.filter(counted, lambda p: ~F.exists(counted, lambda q: (q["item_words"] == p["item_words"]) & (q > p))),
+        lambda p: F.struct(p["item_words"].alias("item_words"), p["doc_words"].alias("doc_words")))
+    one_each = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_words"])))
+    return F.when(one_each, F.col(windows)).otherwise(
+        F.filter(windows, lambda w: F.size(F.array_except(w["names"], usual)) == 0))
+
+
 def _words(text: str, at: str) -> Column:
     return F.slice(F.split(text, " "), F.col(at) + 1, WINDOW)

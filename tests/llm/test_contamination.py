@@ -43,3 +43,20 @@ def test_names_that_begin_sentences(found):
     item = "Tom has 5 apples and buys 3 more. Tom gives 2 apples to Ann. How many apples does Tom have left?"
     again = "Sam has 7 apples and buys 4 more. Sam gives 6 apples to Sue. How many apples does Sam have left?"
     assert found([(1, again), (2, item), (3, item.lower())], [(1, item)]) == {(1, 1): True, (2, 1): False, (3, 1): False}
+
+
+def test_equal_numbers_change_independently(found):
+    item = "The shop on the corner sells 2 pens at 2 dollars to every child who asks for them"
+    again = item.replace("2 pens", "3 pens").replace("2 dollars", "5 dollars")
+    assert found([(1, again), (2, item.replace("2 pens", "7 pens"))], [(1, item)]) == {(1, 1): True, (2, 1): True}
+
+
+def test_one_other_name_drops_only_its_windows(found):
+    item = ("We saw that Anna met the old baker on the way to town and later in the day we heard that "
+            "the mayor had asked Anna for a loaf of bread and some salt")
+    assert found([(1, item.replace("asked Anna", "asked Rosa"))], [(1, item)]) == {(1, 1): False}
+
+
+def test_placeholders_alone_are_no_evidence(found):
+    item = "2 4 8 16 32 64 128 256 512 1024 2048 4096"
+    assert found([(1, " ".join(map(str, range(50)))), (2, item)], [(1, item)]) == {(2, 1): False}
