@@ -8,8 +8,10 @@ re-parameterised replaces a name by the same name throughout, chance matches don
 name's most frequent replacement are dropped. Numbers and units change independently of each other. A window
 with fewer than ``LEAST_WORDS`` words outside placeholders says nothing once they are refilled, and must be equal.
 
-Defined results: null texts and items of fewer than eight words match nothing; a repeated item or document
-matches once. Texts are read whole.
+An item of fewer than eight words is one window of its own length and must be held word for word, in any case.
+
+Defined results: null texts and texts without words match nothing; a repeated item or document matches once.
+Texts are read whole.
 """
 
 from __future__ import annotations
@@ -80,12 +82,35 @@ def leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         "doc", "item", "version", F.size(F.array_distinct("windows.item_at")).alias("found"),
         F.exists("windows", lambda w: w["changed"]).alias("reworded"))
     sizes = items.groupBy("item").agg(F.max(F.size(F.split("norm", " ")) - (WINDOW - 1)).alias("windows"))
-    return (consistent.groupBy("doc", "item", "version").agg(F.sum("found").alias("found"), F.max("reworded").alias("reworded"))
+    found = (consistent.groupBy("doc", "item", "version").agg(F.sum("found").alias("found"), F.max("reworded").alias("reworded"))
             .groupBy("doc", "item").agg(F.max("found").alias("found"), F.min("reworded").alias("reworded"))
             .join(sizes, "item")
             .select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"),
                     F.least(F.col("found") / F.col("windows"), F.lit(1.0)).alias("share"), "reworded")
             .filter(F.col("share") >= LEAST_SHARE))
+    short = items.filter(F.col("item").isNotNull() & (F.col("norm") != "")).select("item", _plain("norm").alias("asked")).withColumn(
+        "length", F.size(F.split("asked", " "))).filter(F.col("length") < WINDOW).distinct()
+    counts = {row["length"]: row["count"] for row in short.groupBy("length").count().collect()}
+    if not counts:
+        return found
+    if sum(counts.values()) <= BROADCAST_WINDOWS:
+        short = F.broadcast(short)
+    held = _passages(texts, sorted(counts)).join(short, ["asked", "length"]).select("doc", "item").distinct()
+    verbatim = held.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), F.lit(1.0).alias("share"), F.lit(False).alias("reworded"))
+    return found.unionByName(verbatim).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min("reworded").alias("reworded"))
+
+
+def _plain(norm: str) -> Column:
+    return F.translate(norm, NAME + NUMBER + UNIT + INITIAL, "")
+
+
+def _passages(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """``doc, length, asked`` for every run of so many words of each text."""
+    last = F.size("words") - F.col("length")
+    return (texts.select("doc", F.split(_plain("norm"), " ").alias("words"))
+            .withColumn("length", F.explode(F.array(*map(F.lit, lengths))))
+            .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+            .select("doc", "length", F.array_join(F.slice("words", F.col("at") + 1, F.col("length")), " ").alias("asked")))
 
 
 def _judged(window: Column) -> Column:

@@ -60,3 +60,10 @@ def test_one_other_name_drops_only_its_windows(found):
 def test_placeholders_alone_are_no_evidence(found):
     item = "2 4 8 16 32 64 128 256 512 1024 2048 4096"
     assert found([(1, " ".join(map(str, range(50)))), (2, item)], [(1, item)]) == {(2, 1): False}
+
+
+def test_short_questions_are_found_word_for_word(found, prose):
+    items = [(1, "What is the capital of France?"), (2, "Who wrote Hamlet?"), (3, "?"), (4, None), (5, QUESTION)]
+    rows = [(1, f"{prose(1, 40_000)}. What is the capital of France? Paris."), (2, "what is the capital of france"),
+            (3, "What is the capital of Spain?"), (4, f"Who wrote Hamlet? {QUESTION}"), (5, "?"), (6, None)]
+    assert found(rows, items) == {(1, 1): False, (2, 1): False, (4, 2): False, (4, 5): False}
