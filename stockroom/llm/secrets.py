@@ -2,8 +2,8 @@
 
 Three patterns find credentials: assignments to a secret's name, access key ids and long hexadecimal
 strings. Other long mixed tokens are candidates. Every value is hashed and counted over the whole corpus by
-distinct documents and distinct owners: a value that many owners hold is a published example, one that few
-hold looks live. Candidates that look live become findings too.
+distinct documents and distinct owners: a value that several owners or very many documents hold is a copied
+example, any other looks live. Candidates that look live become findings too.
 
 Spans count code points, end exclusive. Defined results: a null text is an empty one without findings; a null
 owner is an owner of its own; exactly repeated rows are reported once.
@@ -24,6 +24,8 @@ KINDS = list(PATTERNS)
 LEAST_ASSIGNED = 6
 #: A value held by more owners than this is a copied example.
 MOST_OWNERS = 2
+#: So is a value in more documents than this, however few their owners: one site can repeat an example on every page.
+MOST_HOLDERS = 100
 
 
 def spans(text: Column, kind: str) -> Column:
@@ -66,7 +68,7 @@ def scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "te
     judged = each.join(holders, "value_key", "left").select(
         "doc_id", "text_key", F.when(F.col("span").isNotNull(), F.struct(
             "span.start", "span.kind", "span.end", "span.value",
-            (F.col("owners") <= MOST_OWNERS).alias("live"))).alias("span"))
+            ((F.col("owners") <= MOST_OWNERS) & (F.col("holders") <= MOST_HOLDERS)).alias("live"))).alias("span"))
     listed = judged.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("span")).alias("spans"))
     is_token = lambda s: s["kind"] == KINDS.index("token")
     taken = F.transform(F.filter("spans", lambda s: ~is_token(s)), lambda s: s["end"])

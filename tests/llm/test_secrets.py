@@ -33,6 +33,14 @@ def test_owners_tell_examples_from_live_values(documents):
     assert {r["doc_id"]: len(r["spans"]) for r in found.collect()} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 9: 1}
 
 
+def test_examples_repeated_by_one_owner_are_not_live(documents):
+    sample, own = "sample12345678901234567890", "own12345678901234567890xyz"
+    often, few = range(secrets.MOST_HOLDERS + 1), range(1000, 1000 + secrets.MOST_HOLDERS)
+    rows = [(i, f"see {sample} and token = published1") for i in often] + [(i, f"see {own} here") for i in few]
+    found = {r["doc_id"]: [s["live"] for s in r["spans"]] for r in secrets.scan(documents(rows)).collect()}
+    assert found == {i: [False] for i in often} | {i: [True] for i in few}
+
+
 def test_masking_removes_values_and_nothing_else(documents):
     copied = {i: f"token = abcdefgh{i}" for i in range(3)} | {i: "token = published1" for i in range(10, 14)}
     rows = list(copied.items()) + [(20, None), (21, "clean text"), (22, f"a {HEX} b {KEY}. c"), (22, f"a {HEX} b {KEY}. c")]
