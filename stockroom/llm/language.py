@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from stockroom.llm.workspace import bounded_sample
+from stockroom.llm.workspace import SAMPLE_ROWS, bounded_sample
 
 #: Families by ISO 639-1 code; a language that is not listed forms a family of its own.
 FAMILIES = {
@@ -101,8 +101,11 @@ def _chance(margin: float) -> float:
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
-        per_language: int = 1000) -> LanguageModel:
-    """Learn from about ``per_language`` rows of each language (null languages and texts are left out)."""
+        per_language: int = 1000, total: int = SAMPLE_ROWS) -> LanguageModel:
+    """Learn every language from about ``per_language`` rows of each (null languages and texts are left out).
+
+    With many languages, each gets fewer, so that all together have about ``total`` rows.
+    """
     rows = labelled.filter(F.col(text).isNotNull()).select(
         F.col(text).alias("text"), F.col(language).alias("language"), F.col(key).alias("key"))
 
@@ -112,7 +115,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: st
             yield pd.DataFrame({"language": batch["language"],
                                 "vector": [trigram_vector(t).astype(np.float16).tobytes() for t in batch["text"]]})
 
-    sample = (bounded_sample(rows, "language", F.col("key").cast("string"), per_language).select("text", "language")
+    sample = (bounded_sample(rows, "language", F.col("key").cast("string"), per_language, total).select("text", "language")
               .mapInPandas(vectors, "language string, vector binary").collect())
     sample.sort(key=lambda row: (row["language"], bytes(row["vector"])))
     if not sample:

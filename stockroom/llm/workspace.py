@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from stockroom.plans import storage
 
@@ -39,18 +40,26 @@ class Workspace:
         storage.remove_own(self._spark, storage.join(self._home, name), self._own)
 
 
-def bounded_sample(df: DataFrame, label: str, key: Column, per_label: int, max_labels: int = 64) -> DataFrame:
+#: Rows of a sample over all its labels.
+SAMPLE_ROWS = 64_000
+
+
+def bounded_sample(df: DataFrame, label: str, key: Column, per_label: int, total: int = SAMPLE_ROWS) -> DataFrame:
     """About ``per_label`` rows of each value of ``label``, chosen by a hash of ``key``.
 
-    Classifiers are fitted on such a sample on Spark's driver. Of more than ``max_labels`` values, the
-    most frequent are learned. The same rows are chosen on every run, and no rows are shuffled.
+    Classifiers are fitted on such a sample on Spark's driver. Every value is in it; with so many that the
+    sample would exceed ``total`` rows, the frequent ones get equal parts of what the rare ones leave. The
+    same rows are chosen on every run, and no rows are shuffled.
     """
-    counts = (df.filter(F.col(label).isNotNull()).groupBy(label).count()
-              .orderBy(F.desc("count"), label).limit(max_labels).collect())
+    counts = df.filter(F.col(label).isNotNull()).groupBy(label).count().orderBy("count", label).collect()
     if not counts:
         return df.filter(F.lit(False))
-    share = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    keep = F.lit(False)
-    for value, n in counts:
-        keep = keep | ((F.col(label) == value) & (share < per_label / n))
-    return df.filter(keep)
+    left, shares = total, []
+    for i, (value, n) in enumerate(counts):
+        rows = min(n, per_label, max(left // (len(counts) - i), 1))
+        left -= rows
+        shares.append((value, rows / n))
+    schema = StructType([StructField("_label", df.schema[label].dataType), StructField("_share", DoubleType())])
+    shares = F.broadcast(df.sparkSession.createDataFrame(shares, schema))
+    place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    return df.join(shares, (F.col(label) == F.col("_label")) & (place < F.col("_share"))).select(*df.columns)

@@ -25,6 +25,15 @@ def test_languages_of_held_out_texts(documents):
     assert all(0 <= r["f"]["score"] <= 1 for r in found)
 
 
+def test_every_language_is_learned(documents, prose):
+    names = [f"x{i:02d}" for i in range(70)]
+    rows = [(i, f"{names[i % 70]} " * 20 + prose(i, 3)) for i in range(700)]
+    table = documents(rows, lang={i: names[i % 70] for i, _ in rows})
+    model = language.fit(table.filter("doc_id < 630"), total=350)
+    found = table.filter("doc_id >= 630").select("lang", language.identify(F.col("text"), model).alias("f")).collect()
+    assert sorted(model.families) == names and all(r["lang"] == r["f"]["language"] for r in found)
+
+
 def test_texts_without_letters_and_without_labels(documents):
     odd = documents([(1, None), (2, ""), (3, "123 _ !?"), (4, sentence("en", 1, 100_000)), (5, "é")])
     model = language.fit(documents([(i, sentence("en", i)) for i in range(20)] + [(90, None)], lang={3: None}))
@@ -62,3 +71,9 @@ def test_samples_are_bounded(spark):
     table = spark.range(20_000).selectExpr("id", "if(id % 10 = 0, 'rare', 'common') as label")
     counts = {r["label"]: r["count"] for r in bounded_sample(table, "label", F.col("id"), 500).groupBy("label").count().collect()}
     assert all(400 < n < 600 for n in counts.values()) and len(counts) == 2
+
+
+def test_many_labels_share_one_total(spark):
+    table = spark.range(40_000).selectExpr("id", "if(id < 20000, id % 100, 100 + id % 2) as label")
+    counts = {r["label"]: r["count"] for r in bounded_sample(table, "label", F.col("id"), 5000, 10_000).groupBy("label").count().collect()}
+    assert len(counts) == 102 and 9000 < sum(counts.values()) < 11_000
