@@ -27,9 +27,14 @@ def search(spark, rows, every, k=5):
 
 def test_recall_on_many_leaves(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 500)
+    monkeypatch.setattr(neighbours, "LEAF_SAMPLE", 100)
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(12, 16)) * 2
     rows = [(i, centres[i % 12] + rng.normal(size=16)) for i in range(4000)]
+    sample = np.array([v for _, v in rows])
+    tree = neighbours.KMeansTree(sample)
+    leaves = len(list(tree.leaves(sample[0])))
+    assert leaves > 20 and tree.visits_for(sample, 5, neighbours.RECALL, neighbours.TRIALS) < leaves
     found, true = search(spark, rows, 100), exact(rows, range(0, 4000, 100), 5)
     hits = sum(len({i for i, _ in found[q]} & {i for i, _ in true[q]}) for q in true)
     assert hits >= 0.9 * 5 * len(true)
