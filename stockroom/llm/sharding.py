@@ -47,10 +47,9 @@ def hilbert_ranks(dimensions: int, bits: int = BITS) -> list[int]:
 
 
 def order_key(value: Column, kind: str) -> Column:
-    """A number that sorts like the value: numbers as they are, texts by their first six bytes."""
+    """A key without nulls that sorts like the value, nulls first: a text for whole texts, else a number."""
     if kind in ("string", "binary"):
-        head = F.rpad(F.hex(F.substring(value.cast("binary"), 1, 6)), 12, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
+        return F.coalesce(F.concat(F.lit("="), F.hex(value) if kind == "binary" else value), F.lit(""))
     return F.coalesce(value.cast("double"), F.lit(-1.0))
 
 
@@ -60,6 +59,17 @@ def _before(table: DataFrame, keys: list[str], order: list[str], value: str, nam
     return table.withColumn(name, F.sum(value).over(window) - F.col(value))
 
 
+def _text_cuts(work: Workspace, rows: DataFrame, key: str) -> list[str]:
+    """The quantiles of a text column, from the number of rows up to each distinct value."""
+    values = work.write(rows.groupBy(key).count().repartitionByRange(BUCKETS, key).withColumn("part", F.spark_partition_id()), f"values_{key}")
+    parts = _before(values.groupBy("part").agg(F.sum("count").alias("rows")), [], ["part"], "rows", "start")
+    total = values.agg(F.sum("count")).first()[0] or 1
+    level = lambda n: F.floor(n * (1 << BITS) / total)
+    before = F.col("start") + F.col("within")
+    placed = _before(values, ["part"], [key], "count", "within").join(F.broadcast(parts), "part")
+    return [row[0] for row in placed.filter(level(before + F.col("count")) > level(before)).select(key).collect()]
+
+
 def assign_shards(documents: DataFrame, shards: int = 16, metadata: tuple[str, ...] = ("source", "lang"),
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for each row; ``size`` is the text's UTF-8 bytes plus 1.
@@ -77,7 +87,10 @@ def assign_shards(documents: DataFrame, shards: int = 16, metadata: tuple[str, .
         *[order_key(F.col(c), kinds[c]).alias(d) for c, d in zip(metadata, dims)], size.cast("double").alias(dims[-1])), "rows")
 
     shares = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    facts = rows.agg(F.sum("size").alias("total"), *[F.percentile_approx(d, shares, 10_000).alias(d) for d in dims]).first()
+    texts = [d for d, kind in rows.dtypes if d in dims and kind == "string"]
+    facts = rows.agg(F.sum("size").alias("total"), *[
+        F.percentile_approx(d, shares, 10_000).alias(d) for d in dims if d not in texts]).first().asDict()
+    facts |= {d: _text_cuts(work, rows, d) for d in texts}
     total = facts["total"] or 1
     cell = F.lit(0)
     for d in dims:

@@ -45,6 +45,13 @@ def test_shards_span_few_sources(documents, prose):
     assert sum(per_shard) / 16 < 10
 
 
+def test_sources_with_a_common_beginning(documents, prose):
+    rows = [(i, prose(i, 20)) for i in range(1600)]
+    found = sharding.assign_shards(documents(rows, source={i: f"https://site{i % 16:02d}" for i, _ in rows}), 16).collect()
+    per_shard = [len({r["doc_id"] % 16 for r in found if r["shard"] == s}) for s in range(16)]
+    assert sum(per_shard) / 16 < 10
+
+
 def test_odd_rows(documents, spark):
     rows = [(1, None), (1, None), (2, ""), (3, "é"), (4, "x" * 300_000)]
     check(rows, sharding.assign_shards(documents(rows, lang={1: None}, source={2: None})).collect(), 16)
