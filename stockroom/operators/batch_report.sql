@@ -1,108 +1,3 @@
-WITH ledger AS ({stock_ledger}),
-onhand AS (
-    SELECT store_code, barcode, sal_barcode,
-           CAST(COALESCE(SUM(in_qty - out_qty) FILTER (WHERE txn_date < DATE '2026-06-30'), 0) AS DECIMAL(19,4)) AS opening_qty,
-           CAST(SUM(in_qty - out_qty) AS DECIMAL(19,4)) AS onhand_qty
-    FROM ledger WHERE txn_date <= DATE '2026-06-30'
-    GROUP BY store_code, barcode, sal_barcode
-),
-sent AS (
-    SELECT challan_no, delivery_to, barcode, sal_barcode, SUM(del_qty) AS sent_qty, MIN(txn_date) AS first_dispatch_date
-    FROM store_delivery_details
-    WHERE txn_date <= DATE '2026-06-30' AND (status IS NULL OR upper(trim(status)) <> 'REJECTED')
-    GROUP BY challan_no, delivery_to, barcode, sal_barcode
-),
-got AS (
-    SELECT challan_no, barcode, sal_barcode, SUM(rcv_qty) AS received_qty, COUNT(*) AS receipt_rows
-    FROM store_delivery_receive WHERE txn_date <= DATE '2026-06-30'
-    GROUP BY challan_no, barcode, sal_barcode
-),
-pending AS (
-    SELECT s.delivery_to AS store_code, s.barcode, s.sal_barcode,
-           CAST(SUM(GREATEST(s.sent_qty - COALESCE(g.received_qty, 0), 0)) AS DECIMAL(19,4)) AS pending_stock
-    FROM sent s LEFT JOIN got g
-      ON s.challan_no = g.challan_no AND s.barcode = g.barcode AND s.sal_barcode = g.sal_barcode
-    GROUP BY s.delivery_to, s.barcode, s.sal_barcode
-),
-position AS (
-    SELECT COALESCE(o.store_code, p.store_code) AS store_code, COALESCE(o.barcode, p.barcode) AS barcode,
-           COALESCE(o.sal_barcode, p.sal_barcode) AS sal_barcode,
-           CAST(COALESCE(o.opening_qty, 0) AS DECIMAL(19,4)) AS opening_qty,
-           CAST(COALESCE(o.onhand_qty, 0) AS DECIMAL(19,4)) AS on_hand_qty,
-           CAST(COALESCE(p.pending_stock, 0) AS DECIMAL(19,4)) AS pending_qty
-    FROM onhand o FULL OUTER JOIN pending p
-      ON o.store_code = p.store_code AND o.barcode = p.barcode AND o.sal_barcode = p.sal_barcode
-),
-sales AS (
-    SELECT store_code, barcode, sal_barcode, CAST(SUM(sale_qty) - SUM(rtn_qty) AS DECIMAL(19,4)) AS lt_sale_qty
-    FROM sale WHERE txn_date <= DATE '2026-06-30'
-    GROUP BY store_code, barcode, sal_barcode
-),
-prices AS (
-    SELECT sal_barcode, MAX(barcode) AS barcode, MAX(cpu) AS cpu, MAX(mrp) AS mrp
-    FROM product_stock GROUP BY sal_barcode
-),
-moved AS (
-    SELECT DISTINCT store_code, barcode FROM ledger
-    WHERE txn_date <= DATE '2026-06-30' AND (in_qty <> 0 OR out_qty <> 0)
-),
-valued AS (
-    SELECT p.store_code, s.store_name, p.barcode, p.sal_barcode, f.user_barcode, f.category, f.sub_category,
-           f.item_name, pr.cpu, pr.mrp,
-           p.opening_qty AS opening_stock_qty, p.on_hand_qty AS on_hand_stock_qty,
-           p.pending_qty AS pending_stock_qty,
-           CAST(p.on_hand_qty + p.pending_qty AS DECIMAL(19,4)) AS gross_stock_qty,
-           CAST(COALESCE(sa.lt_sale_qty, 0) AS DECIMAL(19,4)) AS lt_sale_qty,
-           CAST(CAST(p.opening_qty AS DECIMAL(19,4)) * pr.cpu AS DECIMAL(38,8)) AS opening_cost_value,
-           CAST(CAST(p.on_hand_qty AS DECIMAL(19,4)) * pr.cpu AS DECIMAL(38,8)) AS on_hand_cost_value,
-           CAST(CAST(p.pending_qty AS DECIMAL(19,4)) * pr.cpu AS DECIMAL(38,8)) AS pending_cost_value,
-           CAST(CAST(p.on_hand_qty + p.pending_qty AS DECIMAL(19,4)) * pr.cpu AS DECIMAL(38,8)) AS gross_cost_value,
-           CAST(CAST(p.opening_qty AS DECIMAL(19,4)) * pr.mrp AS DECIMAL(38,8)) AS opening_sal_value,
-           CAST(CAST(p.on_hand_qty AS DECIMAL(19,4)) * pr.mrp AS DECIMAL(38,8)) AS on_hand_sal_value,
-           CAST(CAST(p.pending_qty AS DECIMAL(19,4)) * pr.mrp AS DECIMAL(38,8)) AS pending_sal_value,
-           CAST(CAST(p.on_hand_qty + p.pending_qty AS DECIMAL(19,4)) * pr.mrp AS DECIMAL(38,8)) AS gross_sal_value
-    FROM position p
-    JOIN store_master s ON s.store_code = p.store_code
-    JOIN product_file f ON f.barcode = p.barcode
-    LEFT JOIN prices pr ON pr.sal_barcode = p.sal_barcode
-    LEFT JOIN sales sa ON sa.store_code = p.store_code AND sa.barcode = p.barcode AND sa.sal_barcode = p.sal_barcode
-),
-listed AS (
-    SELECT v.* FROM valued v
-    WHERE v.store_code IN ('700000001')
-       OR EXISTS (SELECT 1 FROM moved m WHERE m.store_code = v.store_code AND m.barcode = v.barcode)
-),
-daily AS (
-    SELECT store_code, barcode, sal_barcode, txn_date, SUM(in_qty - out_qty) AS net_qty
-    FROM ledger WHERE txn_date <= DATE '2026-06-30'
-    GROUP BY store_code, barcode, sal_barcode, txn_date
-),
-rb AS (
-    SELECT *, SUM(net_qty) OVER (PARTITION BY store_code, barcode, sal_barcode ORDER BY txn_date) AS running_balance
-    FROM daily
-),
-starts AS (
-    SELECT store_code, barcode, sal_barcode, txn_date AS cycle_start
-    FROM (SELECT *, LAG(running_balance) OVER (PARTITION BY store_code, barcode, sal_barcode ORDER BY txn_date) AS prev
-          FROM rb) x
-    WHERE running_balance > 0 AND (prev IS NULL OR prev <= 0)
-),
-cycles AS (
-    SELECT s.store_code, s.barcode, s.sal_barcode, s.cycle_start,
-           COALESCE((SELECT MIN(r.txn_date) FROM rb r
-                     WHERE r.store_code = s.store_code AND r.barcode = s.barcode AND r.sal_barcode = s.sal_barcode
-                       AND r.txn_date > s.cycle_start AND r.running_balance <= 0), DATE '2026-06-30') AS cycle_end
-    FROM starts s
-),
-batch_age AS (
-    SELECT store_code, barcode, sal_barcode, MIN(cycle_start) AS first_stock_date, MAX(cycle_end) AS last_stock_date,
-           CAST(SUM(datediff('day', cycle_start, cycle_end) + 1) AS BIGINT) AS stock_age_days
-    FROM cycles GROUP BY store_code, barcode, sal_barcode
-),
-batch_report AS (
-    SELECT DATE '2026-06-30' AS report_date, l.store_name, l.barcode, l.sal_barcode, l.user_barcode, l.category, l.sub_category, l.item_name, l.cpu, l.mrp,
-           l.opening_stock_qty, l.on_hand_stock_qty, l.pending_stock_qty, l.gross_stock_qty, l.lt_sale_qty, l.opening_cost_value, l.on_hand_cost_value, l.pending_cost_value, l.gross_cost_value, l.opening_sal_value, l.on_hand_sal_value, l.pending_sal_value, l.gross_sal_value, a.stock_age_days
-    FROM listed l LEFT JOIN batch_age a
-      ON a.store_code = l.store_code AND a.barcode = l.barcode AND a.sal_barcode = l.sal_barcode
-)
-SELECT * FROM batch_report ORDER BY store_name, barcode, sal_barcode
+SELECT DATE '2026-06-30' AS report_date, r.* EXCLUDE (store_code), a.stock_age_days
+FROM ({listed_rows}) r LEFT JOIN ({batch_stock_age}) a USING (store_code, barcode, sal_barcode)
+ORDER BY store_name, barcode, sal_barcode

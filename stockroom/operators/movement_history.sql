@@ -1,6 +1,3 @@
-WITH ledger AS ({stock_ledger}),
-moved AS (
-    SELECT DISTINCT store_code, barcode FROM ledger
-    WHERE txn_date <= DATE '2026-06-30' AND (in_qty <> 0 OR out_qty <> 0)
-)
-SELECT * FROM moved
+SELECT store_code, barcode FROM ({stock_ledger})
+WHERE txn_date <= DATE '2026-06-30'
+GROUP BY ALL HAVING BOOL_OR(in_qty <> 0 OR out_qty <> 0)

@@ -1,8 +1,9 @@
-"""Small in-memory table bundles for tests. All rows here are made up for the tests."""
+"""Test tables: folders on disk and small in-memory bundles, whose rows are all made up for the tests."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 from stockroom.schemas import TABLE_SCHEMAS
@@ -11,6 +12,11 @@ from stockroom.sources.tables import Tables
 JAN = 2024
 
 
+def data_dir(name: str) -> str:
+    """A folder of test tables under ``$TEST_DATA_DIR`` (``sf0.001``, ``sf0.01``, ``sf0.1``, ``odd``)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def day(n: int | None) -> dt.date | None:
     return None if n is None else dt.date(JAN, 1, n)
 

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from builders import data_dir
 from stockroom.operators import ageing, ledger, trends
 from stockroom.plans import jobs
 from stockroom.sources.tables import Tables

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from conftest import data_dir
+from builders import data_dir
 from stockroom.__main__ import main
 
 

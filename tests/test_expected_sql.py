@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from builders import data_dir
 from stockroom.checking import duckdb_rows, multiset_diff, spark_rows
 from stockroom.operators import expected_sql
 from stockroom.operators.quality import IntegrityError

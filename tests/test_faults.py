@@ -5,8 +5,7 @@ import os
 import time
 
 import pytest
-from builders import batch, day, make_tables
-from conftest import data_dir
+from builders import batch, data_dir, day, make_tables
 from pyspark.sql import functions as F
 
 from stockroom.operators import reports, transfers

@@ -6,8 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from builders import batch, day, make_tables
-from conftest import data_dir
+from builders import batch, data_dir, day, make_tables
 from stockroom.operators import planning
 from stockroom.sources.tables import Tables
 

@@ -1,6 +1,6 @@
 """Physical plans: filters reach the scans, no Python evaluation, no products, no global windows."""
 
-from conftest import data_dir
+from builders import data_dir
 from stockroom.plans import jobs
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from builders import data_dir
 from stockroom.operators import ageing, balances, reports
 from stockroom.plans import publish
 from stockroom.sources.tables import Tables

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from builders import data_dir
 from stockroom.plans import refresh, storage
 from stockroom.schemas import FACTS, MARK_NAMES
 from stockroom.sources.tables import Tables

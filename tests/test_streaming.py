@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from conftest import data_dir
+from builders import data_dir
 from stockroom.checking import multiset_diff, normalise
 from stockroom.operators import balances
 from stockroom.plans import refresh, storage
