@@ -13,6 +13,9 @@ or chat turns; ``jobs`` applies them to a folder of tables:
 * ``chat``            -- chat turns to one marked-up string and back.
 * ``sharding``        -- shards cut along a Hilbert curve over the metadata.
 * ``contamination``   -- benchmark questions in documents, also with changed numbers, names or units.
+* ``merkle``          -- a root digest over all rows and a proof for each.
+* ``toxicity``        -- toxicity by a weighted lexicon, matched through disguised spellings.
+* ``spelling``        -- spelling variants of words, grouped by their most frequent form.
 
 Intermediate tables are written under ``spark.checkpoint.dir`` (see ``workspace``).
 """

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stockroom.llm import (contamination, language, near_duplicates as duplicates, neighbours, packing, quality, secrets,
-                           sharding, token_counts)
+                           sharding, token_counts, toxicity)
 from stockroom.sources.tables import table_path
 
 SEQUENCE_TOKENIZER = "word_bpe_49k.json"
@@ -46,8 +46,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, tables_dir: str) -> quality.AttentionModel:
     """Learned from the labelled documents outside fold 1 of 3."""
-    labels = read(spark, tables_dir, "labels").filter(fold("doc_id", 3) != 1).select("doc_id", "quality")
-    return quality.fit(read(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels").filter(fold("doc_id", 3) != 1))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,6 +57,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; fold 1 of 3 is held out from learning. Only a clear case is predicted toxic."""
+    documents = read(spark, tables_dir, "documents")
+    lexicon = toxicity.fit(documents, read(spark, tables_dir, "labels").filter(fold("doc_id", 3) != 1))
+    return documents.select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), toxicity.score(F.col("text"), lexicon).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth one."""
     return neighbours.search(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from stockroom.llm.workspace import bounded_sample
+from stockroom.llm.workspace import labelled_texts
 
 PASSAGE = 64
 #: Classes of bytes: lower-case letters, capitals, digits, white space, bytes of non-ASCII letters, controls, each punctuation mark.
@@ -120,15 +120,12 @@ class AttentionModel:
         return np.array(out)
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
-        per_label: int = 3000) -> AttentionModel:
+def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", per_label: int = 3000, **columns: str) -> AttentionModel:
     """Learn from about ``per_label`` documents of each label (0 and 1; null labels are left out).
 
     The classifier's offset is then moved from the sample's balance of labels to that of all labelled rows.
     """
-    rows = labelled.filter(F.col(label).isin(0, 1)).select(
-        F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(key).alias("key"))
-    totals = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
+    totals = {int(row[label]): row["count"] for row in labels.filter(F.col(label).isin(0, 1)).groupBy(label).count().collect()}
     model = AttentionModel()
     if len(totals) < 2:
         model.constant = float(next(iter(totals), 0.5))
@@ -138,7 +135,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "quality", key: st
         for batch in batches:
             yield pd.DataFrame({"label": batch["label"], "bag": [passages(t).tobytes() for t in batch["text"]]})
 
-    sample = (bounded_sample(rows, "label", F.col("key").cast("string"), per_label).select("text", "label")
+    sample = (labelled_texts(documents, labels, per_label, label, **columns).select("text", "label")
               .mapInPandas(describe, "label int, bag binary").collect())
     sample.sort(key=lambda row: (row["label"], bytes(row["bag"])))
     y = np.array([row["label"] for row in sample], float)

@@ -63,3 +63,14 @@ def bounded_sample(df: DataFrame, label: str, key: Column, per_label: int, total
     shares = F.broadcast(df.sparkSession.createDataFrame(shares, schema))
     place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     return df.join(shares, (F.col(label) == F.col("_label")) & (place < F.col("_share"))).select(*df.columns)
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, per_label: int, label: str, key: str = "doc_id",
+                   text: str = "text") -> DataFrame:
+    """``key, label, text`` of about ``per_label`` documents of each label (0 and 1; others are left out).
+
+    The sample is drawn from ``labels`` alone and its ids are sent to the documents, so no text is shuffled.
+    """
+    known = labels.filter(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+    sample = F.broadcast(bounded_sample(known, "label", F.col("key").cast("string"), per_label))
+    return documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(sample, "key").select("key", "label", "text")

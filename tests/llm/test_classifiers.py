@@ -52,7 +52,7 @@ def test_one_bad_passage_decides(documents, prose):
         return " ".join(words)
 
     table = documents([(i, text(i)) for i in range(600)]).withColumn("quality", (F.col("doc_id") % 3 != 0).cast("int"))
-    model = quality.fit(table.filter("doc_id < 400"))
+    model = quality.fit(table, table.filter("doc_id < 400"))
     found = table.filter("doc_id >= 400").select("quality", quality.score(F.col("text"), model).alias("s")).collect()
     assert sum((r["s"] >= 0.5) == r["quality"] for r in found) >= 0.95 * len(found)
 
@@ -61,9 +61,9 @@ def test_scores_of_odd_texts_and_missing_labels(documents):
     odd = documents([(1, None), (2, ""), (3, "x" * 200_000), (4, "a b")])
     score = lambda model: [r["s"] for r in odd.select(quality.score(F.col("text"), model).alias("s")).collect()]
     none = odd.withColumn("quality", F.lit(None).cast("int"))
-    assert score(quality.fit(none)) == [0.5] * 4
-    assert score(quality.fit(none.withColumn("quality", F.lit(1)))) == [1.0] * 4
-    both = quality.fit(odd.withColumn("quality", (F.col("doc_id") % 2).cast("int")))
+    assert score(quality.fit(odd, none)) == [0.5] * 4
+    assert score(quality.fit(odd, none.withColumn("quality", F.lit(1)))) == [1.0] * 4
+    both = quality.fit(odd, odd.withColumn("quality", (F.col("doc_id") % 2).cast("int")))
     assert all(0 <= s <= 1 for s in score(both))
 
 
