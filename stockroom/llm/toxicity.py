@@ -31,8 +31,8 @@ LOOKALIKES = ("013457@$l" "асеһіјорԛѕԝхуѵԁкмтвн" "αβεικ
               "oieastasi" "acehijopqswxyvdkmtbh" "abeiknoptuxwy")
 #: Invisible characters, which may stand inside a word.
 INVISIBLE = "­​‌‍⁠﻿"
-#: Terms must be this many standard deviations more frequent among toxic documents; most terms kept.
-CERTAINTY, TERMS = 6.0, 5000
+#: Terms must be this many times, and standard deviations, more frequent among toxic documents; most terms kept.
+LEAST_RATIO, CERTAINTY, TERMS = 4.0, 6.0, 5000
 #: Documents that an exception phrase must occur in.
 LEAST_EXCEPTIONS = 3
 
@@ -115,7 +115,7 @@ def _learn_terms(rows: DataFrame, clean: int, toxic: int) -> dict[str, float]:
     spread = F.sqrt(overall * (1 - overall) * (1 / clean + 1 / toxic))
     weight = F.log((F.col("a") + 0.5) / (toxic + 1)) - F.log((F.col("b") + 0.5) / (clean + 1))
     certain = F.when(spread > 0, (F.col("a") / toxic - F.col("b") / clean) / spread)
-    found = counts.select("word", weight.alias("weight"), certain.alias("certain")).filter((F.col("certain") >= CERTAINTY) & (F.col("weight") > 0))
+    found = counts.select("word", weight.alias("weight"), certain.alias("certain")).filter((F.col("certain") >= CERTAINTY) & (F.col("weight") >= np.log(LEAST_RATIO)))
     return {r["word"]: r["weight"] for r in found.orderBy(F.desc("certain"), "word").limit(TERMS).collect()}
 
 

@@ -15,7 +15,7 @@ def corpus(documents):
         rng = random.Random(i)
         words = ["".join(rng.choices("aeioumnprst", k=rng.randint(3, 6))) for _ in range(rng.randint(20, 300))]
         at = rng.randrange(len(words))
-        return " ".join(words[:at] + ([rng.choice(["blorgus", "zwackel"])] if i % 3 == 0 else ["blorgus fish"] if i % 9 == 1 else []) + words[at:])
+        return " ".join(words[:at] + ([rng.choice(["blorgus", "zwackel"])] if i % 3 == 0 else ["blorgus fish"] if i % 18 == 1 else []) + words[at:])
 
     return documents([(i, text(i)) for i in range(900)]).withColumn("toxic", (F.col("doc_id") % 3 == 0).cast("int"))
 
