@@ -30,9 +30,9 @@ from stockroom.llm.workspace import Workspace
 CAPACITY, END = 2048, 0
 BUCKETS = 64
 #: Characters of words whose ids a worker remembers, counting each word as 16 longer.
-MEMORY = 12_000_000
-#: Documents that a worker encodes at a time.
-ROWS = 1500
+MEMORY = 6_000_000
+#: Bytes of text that a worker encodes at a time; a longer document is encoded alone.
+BYTES = 2_500_000
 #: Marks that the tokenizer always splits from the letters before them.
 MARKS = ".,;:!?|*#$%&"
 _LOADED: dict[str, "WordIds"] = {}
@@ -66,8 +66,9 @@ class WordIds:
         split = pc.split_pattern(texts, " ")
         coded = split.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if self.held > MEMORY:
-            self.known, self.held = {}, 0
+        if self.held > MEMORY:  # words in use stay known
+            self.known = {word: self.known[word] for word in distinct if word in self.known}
+            self.held = sum(map(len, self.known)) + 16 * len(self.known)
         self.learn({word for word in distinct if word not in self.known})
         ids = [*map(self.known.__getitem__, distinct), np.array([END], "<u4").tobytes()]
         flat, lengths = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
@@ -103,6 +104,14 @@ class WordIds:
         self.held += sum(map(len, new)) + 16 * len(new)
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose texts have about ``BYTES`` bytes together."""
+    sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BYTES)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def tokenize(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
              capacity: int = CAPACITY) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each document's ids and a closing token, cut at ``capacity``.
@@ -114,8 +123,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id
         if tokenizer_path not in _LOADED:
             _LOADED[tokenizer_path] = WordIds(tokenizer_path)
         for batch in batches:
-            for at in range(0, len(batch), ROWS):
-                part = batch.slice(at, ROWS)
+            for part in slices(batch) if len(batch) else ():
                 ids, ends = _LOADED[tokenizer_path].encode(part.column("text"))
                 total = np.diff(ends, prepend=0)
                 pieces = -(-total // capacity)

@@ -48,3 +48,12 @@ def test_small_histograms(spark, lengths):
     rows = packing.pack(table, 10).collect()
     assert sorted(r["length"] for r in rows) == sorted(lengths)
     check_packed(rows, 10)
+
+
+def test_long_texts_are_encoded_alone():
+    import pyarrow as pa
+
+    texts = ["a" * 900_000, None, "b" * 900_000, "c" * 6_000_000, "d", "", None]
+    parts = list(packing.slices(pa.record_batch({"text": pa.array(texts)})))
+    assert [t for part in parts for t in part.column("text").to_pylist()] == texts
+    assert len(parts) == 2 and parts[0].num_rows == 3
