@@ -131,3 +131,35 @@ def stock_islands(t: Tables, as_of, stores=None) -> DataFrame:
 def item_stock_age(t: Tables, as_of, stores=None) -> DataFrame:
     """``store_code, barcode, stock_age_days``: days on which any batch of the item was in stock."""
     return island_age_of(stock_islands(t, as_of, stores))
+
+
+def continue_ages(t: Tables, as_of, state: DataFrame | None = None, since=None) -> DataFrame:
+    """Ages of every batch on ``as_of``, continued from their ``state`` on the date ``since``.
+
+    Returns ``K, state_date, balance, first_stock_date, last_stock_date, stock_age_days, item_age_days``, which is the
+    state on ``as_of``; dates are NULL for a batch that was never in stock. Only movements after ``since`` are
+    used. Without a state all movements are.
+
+    A period that was open on ``since`` goes on from the next day, so days before and after simply add up, for a
+    batch as for its item.
+    """
+    moved = daily_net(t, as_of)
+    if state is not None:
+        opening = state.select(*K, F.lit(since).cast("date").alias("txn_date"), F.col("balance").alias("net_qty"))
+        moved = moved.filter(F.col("txn_date") > F.lit(since)).unionByName(opening).repartition(*ITEM)
+    balances = running_balance_of(moved)
+    cycles = cycles_of(balances, as_of)
+    if state is not None:
+        cycles = cycles.withColumn("cycle_start", F.greatest("cycle_start", F.date_add(F.lit(since), 1))).filter("cycle_start <= cycle_end")
+    last = balances.groupBy(*K).agg(F.max_by("running_balance", "txn_date").alias("balance"))
+    ages = last.join(age_of(cycles), list(K), "left").join(
+        island_age_of(islands_of(cycles)).withColumnRenamed("stock_age_days", "item_age_days"), list(ITEM), "left")
+    if state is not None:
+        before = state.select(*K, *[F.col(c).alias(f"old_{c}") for c in ("first_stock_date", "last_stock_date", "stock_age_days")])
+        items = state.groupBy(*ITEM).agg(F.max("item_age_days").alias("old_item_age_days"))
+        ages = ages.join(before, list(K), "left").join(items, list(ITEM), "left").withColumns({
+            "first_stock_date": F.coalesce("old_first_stock_date", "first_stock_date"),
+            "last_stock_date": F.coalesce("last_stock_date", "old_last_stock_date"),
+            **{c: F.coalesce(c, F.lit(0)) + F.coalesce(f"old_{c}", F.lit(0)) for c in ("stock_age_days", "item_age_days")}})
+    return ages.select(*K, F.lit(as_of).cast("date").alias("state_date"), qty("balance").alias("balance"), "first_stock_date",
+                       "last_stock_date", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("stock_age_days", "item_age_days")])

@@ -114,23 +114,31 @@ def stock_position(t: Tables, as_of, stores=None) -> DataFrame:
 
 
 def _last_closing(balances: DataFrame, before) -> DataFrame:
-    """Each key's last closing balance of a month that ended before a date."""
+    """Each key's last totals of a month that ended before a date."""
     return balances.filter(F.col("month_end") < F.lit(before)).groupBy(*K).agg(
-        F.max_by("closing_qty", "month_end").alias("closing_qty"), F.max("month_end").alias("month_end"))
+        F.max("month_end").alias("month_end"), *[F.max_by(c, "month_end").alias(c) for c in balances.columns if c not in (*K, "month_end")])
 
 
 def month_end_balances(t: Tables, previous: DataFrame | None = None, since=None) -> DataFrame:
-    """``K, month_end, closing_qty``: balance at the end of each month in which a batch moved.
+    """Totals of each batch at the end of each month in which it moved.
+
+    ``K, month_end, closing_qty`` (balance), ``last_day_qty`` (net movement of the month's last day), ``sold_qty``
+    (units sold less returned so far) and ``moved`` (whether anything but zero was ever moved).
 
     With ``previous`` balances and ``since``, the first day of a month, only movements from that day on are
     read and only their months returned. A window holds one row per month of a batch.
     """
     moved = stock_ledger(t).filter(F.col("txn_date").isNotNull() if since is None else F.col("txn_date") >= F.lit(since))
-    months = moved.groupBy(*K, F.last_day("txn_date").alias("month_end")).agg(qty(F.sum(_net())).alias("closing_qty"))
+    months = moved.groupBy(*K, F.last_day("txn_date").alias("month_end")).agg(
+        qty(F.sum(_net())).alias("closing_qty"),
+        qty(coalesce_zero(F.sum(F.when(F.col("txn_date") == F.last_day("txn_date"), _net())))).alias("last_day_qty"),
+        qty(coalesce_zero(F.sum(F.when(F.col("source_type") == "SALE", -_net())))).alias("sold_qty"),
+        F.bool_or((F.col("in_qty") != 0) | (F.col("out_qty") != 0)).alias("moved"))
     if previous is not None:
         months = months.unionByName(_last_closing(previous, since))
     upto = Window.partitionBy(*K).orderBy("month_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = months.withColumn("closing_qty", qty(F.sum("closing_qty").over(upto)))
+    out = months.withColumns({"closing_qty": qty(F.sum("closing_qty").over(upto)), "sold_qty": qty(F.sum("sold_qty").over(upto)),
+                              "moved": F.max("moved").over(upto)})
     return out if since is None else out.filter(F.col("month_end") >= F.lit(since))
 
 
@@ -138,5 +146,5 @@ def balance_from_months(t: Tables, as_of) -> DataFrame:
     """:func:`stock_qty` from stored month-end balances plus the movements of ``as_of``'s month."""
     month = F.trunc(F.lit(as_of).cast("date"), "month")
     moved = ledger_upto(t, as_of).filter(F.col("txn_date") >= month).select(*K, _net().alias("closing_qty"))
-    rows = moved.unionByName(_last_closing(t.month_end_balances, month).drop("month_end"))
+    rows = moved.unionByName(_last_closing(t.month_end_balances, month).select(*K, "closing_qty"))
     return rows.groupBy(*K).agg(qty(F.sum("closing_qty")).alias("stock_qty"))

@@ -210,8 +210,9 @@ def valued_rows(t: Tables, core: PositionCore | PositionTotals, categories=None,
 
     Unknown stores and items drop out (inner joins). Prices come from the collapsed price feed matched
     on ``sal_barcode`` alone; prices on the facts are ignored. ``store_scope`` and ``product_scope``
-    restrict the stores and items a user may see.
+    restrict the stores and items a user may see. Positions of several dates keep their ``report_date``.
     """
+    dated = ["report_date"] if "report_date" in core.summary.columns else []
     if check_masters:
         require_unique_masters(t)
     stores = store_scope if store_scope is not None else t.store_master
@@ -225,7 +226,7 @@ def valued_rows(t: Tables, core: PositionCore | PositionTotals, categories=None,
     )
     gross = qty(F.col("on_hand_qty") + F.col("pending_qty"))
     rows = rows.select(
-        "store_code", "store_name", "barcode", "sal_barcode", "user_barcode", "category", "sub_category",
+        *dated, "store_code", "store_name", "barcode", "sal_barcode", "user_barcode", "category", "sub_category",
         "item_name", "cpu", "mrp",
         F.col("opening_qty").alias("opening_stock_qty"),
         F.col("on_hand_qty").alias("on_hand_stock_qty"),
@@ -238,7 +239,7 @@ def valued_rows(t: Tables, core: PositionCore | PositionTotals, categories=None,
         "first_stock_date",
         "last_sale_date",
     )
-    return rows.select(*VALUED_COLUMNS[:15], *_valued_columns(), "item_moved", "stock_age_days",
+    return rows.select(*dated, *VALUED_COLUMNS[:15], *_valued_columns(), "item_moved", "stock_age_days",
                        "item_stock_age_days", "first_stock_date", "last_sale_date")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.columns import month_start
 from stockroom.plans import storage
-from stockroom.plans.refresh import FLOOR, Source, extract, month_paths, published, republish, write_months
+from stockroom.plans.refresh import FLOOR, Published, Source, extract, month_paths, published, republish, write_months
 from stockroom.schemas import FACTS
 from stockroom.sources.tables import Tables, read_table
 
@@ -26,9 +26,12 @@ def month_checksums(rows: DataFrame) -> DataFrame:
 
 
 def differing_months(source: Source, copy: Tables) -> dict[str, list]:
-    """For each fact, the months whose rows differ; at most one entry per fact and calendar month."""
+    """For each fact, the months whose rows differ; at most one entry per fact and calendar month.
+
+    Rows that no refresh reads, without a date or dated before ``FLOOR``, are left out on both sides.
+    """
     parts = [month_checksums(rows).withColumn("table_name", F.lit(fact))
-             for fact in FACTS for rows in (extract(source, fact, FLOOR), copy[fact])]
+             for fact in FACTS for rows in (extract(source, fact, FLOOR), copy[fact].filter(F.col("txn_date") >= F.lit(FLOOR).cast("date")))]
     found = reduce(DataFrame.unionByName, parts).groupBy("table_name", "month").agg(
         F.count(F.lit(1)).alias("sides"), F.count_distinct("n", "sums").alias("versions"))
     out: dict[str, list] = {}
@@ -55,22 +58,19 @@ def reload_drifted_months(spark: SparkSession, source: Source, target: str, now)
     """Replace every published month that differs from the source, all in one commit; report the differences.
 
     Returns ``table_name, month, missing_rows, surplus_rows, row_count`` (the month's rows after the reload).
-    Months that match stay as they are; without differences nothing is published.
+    Months that match stay as they are; without differences nothing is published. If another writer commits
+    meanwhile, the comparison starts again.
     """
-    live = published(spark, target)
-    if live is None:
+    if published(spark, target) is None:
         raise ValueError(f"{target} holds no published tables")
-    drifted = differing_months(source, live.tables(spark))
     schema = "table_name string, month date, missing_rows bigint, surplus_rows bigint, row_count bigint"
-    if not drifted:
-        return spark.createDataFrame([], schema)
-
     differences: list[DataFrame] = []
 
-    def build(data: str, paths: dict[str, list[str]]) -> dict[str, list[str]]:
+    def build(data: str, live: Published) -> dict[str, list[str]]:
+        differences.clear()
         out = {}
-        for fact, months in drifted.items():
-            old, kept = month_paths(paths[fact], months)
+        for fact, months in differing_months(source, live.tables(spark)).items():
+            old, kept = month_paths(live.paths[fact], months)
             new = write_months(spark, within(extract(source, fact, months[0]), months), storage.join(data, fact))
             loaded = read_table(spark, fact, new)
             counts = loaded.groupBy(month_start().alias("month")).agg(F.count(F.lit(1)).alias("row_count"))
@@ -80,5 +80,5 @@ def reload_drifted_months(spark: SparkSession, source: Source, target: str, now)
             out[fact] = kept + new
         return out
 
-    republish(spark, target, build, now, min(months[0] for months in drifted.values()))
-    return reduce(DataFrame.unionByName, differences)
+    republish(spark, target, build, now)
+    return reduce(DataFrame.unionByName, differences) if differences else spark.createDataFrame([], schema)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import access, ageing, balances, ledger, planning, quality, reports, transfers, trends, valuation
+from stockroom.plans import table_functions
 from stockroom.sources import extract
 from stockroom.sources.tables import Tables
 
@@ -137,6 +138,12 @@ def scoped_store_report_all_users(spark, tables_dir, as_of=REPORT_DATE, always_l
     return reports.scoped_store_report_all_users(tables(spark, tables_dir), as_of, always_list)
 
 
+def year_on_year_stock(spark, tables_dir, now=REPORT_DATE, before=dt.date(2025, 6, 30), always_list=ALWAYS_LIST) -> DataFrame:
+    """Each store's stock and sales compared with an earlier date, by two calls of the store report in SQL."""
+    table_functions.register_functions(spark, tables(spark, tables_dir), always_list)
+    return spark.sql(table_functions.YEAR_ON_YEAR, {"now": now, "before": before})
+
+
 # Planning -------------------------------------------------------------------------------------------
 
 def stock_turnover(spark, tables_dir, start=SPAN_FIRST_MONTH, as_of=REPORT_DATE) -> DataFrame:
@@ -267,5 +274,10 @@ def extract_since(spark, tables_dir, table="sale", cutoff=dt.date(2026, 11, 15))
     return extract.extract_since(tables(spark, tables_dir), table, cutoff)
 
 
+def sliced_extraction(spark, tables_dir, cutoff=dt.date(2000, 1, 1), slices=8) -> DataFrame:
+    """Read every fact in date slices of similar size and report each slice's dates and rows."""
+    return extract.sliced_extraction(tables(spark, tables_dir), cutoff, slices)
+
+
 def conform(spark, tables_dir, table="store_delivery_receive") -> DataFrame:
     return extract.conform(tables(spark, tables_dir)[table], table)

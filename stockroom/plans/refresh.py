@@ -10,13 +10,18 @@ Layout under ``target``::
 
     _commits/seq=<n>/          commit records (one row per table: its list of data paths); highest n is live
     _applied/<run_id>          one empty file for each committed run
+    _claims/, _tickets/        empty files by which writers take turns (see ``commits``)
     runs/<run_id>/<attempt>/   one attempt of a run: staging/<table>, data/<table>, marks
 
 Facts are stored partitioned by month of ``txn_date`` (``txn_month=YYYY-MM-01``; NULL dates in the
 default partition). A new fact version reuses, by reference, every month directory before the cutoff's
 month and rewrites only the cutoff's month onward, including months that became empty. Masters are
-replaced whole. Grant tables can be stored beside them, and closing balances per month can be kept: every
-refresh then brings them up to date in its own commit. One writer at a time is assumed.
+replaced whole. Grant tables can be stored beside them. Totals per month and the state of all stock ages can be
+kept: every refresh then brings them up to date in its own commit.
+
+Several writers may work at once. Each prepares its change on the live commit; if another one is published first, the
+parts that it touched are built again on top of it. Of two refreshes that overlap, the one that began later has read
+the newer source: the other leaves its tables alone.
 
 A source is a bundle of tables or a function of ``(table, cutoff)`` that returns a table in target shape,
 such as ``functools.partial(read_jdbc, spark, url)``: it is asked for facts from their cutoff only.
@@ -25,6 +30,7 @@ such as ``functools.partial(read_jdbc, spark, url)``: it is asked for facts from
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -32,13 +38,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from stockroom.operators import access
+from stockroom.operators import access, history
+from stockroom.operators.ageing import continue_ages
 from stockroom.operators.balances import balance_from_months, month_end_balances
 from stockroom.operators.quality import IntegrityError, constraint_violations, require_unique
-from stockroom.plans import storage
-from stockroom.schemas import FACTS, MARK_NAMES, MASTERS, SYNC_LOG_SCHEMA, TABLE_SCHEMAS
+from stockroom.plans import commits, storage
+from stockroom.schemas import FACTS, GRANTS, MARK_NAMES, MASTERS, SYNC_LOG_SCHEMA, TABLE_SCHEMAS
 from stockroom.sources.extract import FLOOR, collapse_prices, conform
 from stockroom.sources.tables import Tables, read_table
 
@@ -50,10 +57,11 @@ COMMIT_SCHEMA = StructType(
         StructField("table_name", StringType()),
         StructField("paths", ArrayType(StringType())),
         StructField("committed_at", StringType()),
+        StructField("ticket", LongType()),
     ]
 )
 ALL_TABLES = MASTERS + FACTS
-BALANCES = "month_end_balances"
+BALANCES, AGES = "month_end_balances", "stock_ages"
 Source = Tables | Callable[[str, object], DataFrame]
 
 
@@ -102,19 +110,23 @@ def advance_marks(sync_log: DataFrame | None, counts: DataFrame, run_date, now)
 
 @dataclass
 class Published:
-    """The live commit: table name to data paths (``sync_log`` included)."""
+    """The live commit: table name to data paths (``sync_log`` included), and the ticket of the refresh in it."""
 
     seq: int
     run_id: str
     paths: dict[str, list[str]]
+    ticket: int = 0
 
-    def tables(self, spark: SparkSession, through=None, since=None) -> Tables:
-        """The published tables; fact months after ``through`` or before ``since`` (dates) are not read at all."""
+    def tables(self, spark: SparkSession, through=None, since=None, months: Iterable | None = None) -> Tables:
+        """The published tables; fact months after ``through``, before ``since`` (dates) or not in ``months`` (first
+        days) are not read at all."""
         paths = {k: v for k, v in self.paths.items() if k in TABLE_SCHEMAS}
         first, last = [d and _first_day(d).isoformat() for d in (since, through)]
         for fact in FACTS:
             if fact in paths:
                 paths[fact] = [p for p in paths[fact] if _keep_month(_month_of(p), first, last)]
+                if months is not None:
+                    paths[fact] = month_paths(paths[fact], months)[0]
         return Tables(spark, paths)
 
     def sync_log(self, spark: SparkSession) -> DataFrame:
@@ -158,7 +170,7 @@ def published(spark: SparkSession, target: str) -> Published | None:
 
 def _read_commit(spark: SparkSession, target: str, seq: int) -> Published:
     rows = spark.read.schema(COMMIT_SCHEMA).json(storage.join(target, "_commits", f"seq={seq}")).collect()
-    return Published(seq, rows[0]["run_id"], {r["table_name"]: list(r["paths"]) for r in rows})
+    return Published(seq, rows[0]["run_id"], {r["table_name"]: list(r["paths"]) for r in rows}, rows[0]["ticket"] or 0)
 
 
 def is_committed(spark: SparkSession, target: str, run_id: str) -> bool:
@@ -312,16 +324,67 @@ def balance_version(spark: SparkSession, paths: dict[str, list[str]], since, out
     return carried + write_months(spark, rows, out_dir, "month_end")
 
 
+def age_state_date(paths: dict[str, list[str]]) -> dt.date | None:
+    """The date of the kept ages: the last day of the month that their folder names."""
+    found = [_month_of(p) for p in paths.get(AGES, [])]
+    return (_first_day(found[0]) + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1) if found else None
+
+
+def age_version(spark: SparkSession, paths: dict[str, list[str]], changed_since, state_date: dt.date, out_dir: str) -> list[str]:
+    """Stock ages on ``state_date``, continued from the kept ones unless movements up to their date have changed."""
+    kept = age_state_date(paths)
+    if kept is not None and kept == state_date and kept < dt.date.fromisoformat(str(changed_since)):
+        return paths[AGES]
+    facts = Published(0, "", {f: paths[f] for f in (*FACTS, AGES) if f in paths})
+    return write_months(spark, _ages(spark, facts, state_date, changed_since), out_dir, "state_date")
+
+
+def _ages(spark: SparkSession, live: Published, as_of, changed_since=None) -> DataFrame:
+    kept, day = age_state_date(live.paths), dt.date.fromisoformat(str(as_of))
+    if kept is None or kept > day or (changed_since is not None and kept >= dt.date.fromisoformat(str(changed_since))):
+        return continue_ages(live.tables(spark, through=day), day)
+    t = live.tables(spark, through=day, since=kept + dt.timedelta(days=1))
+    return continue_ages(t, day, t.stock_ages, kept)
+
+
 def _write_commit(spark: SparkSession, target: str, run_id: str, paths: dict[str, list[str]], now,
-                  previous: Published | None) -> int:
-    # Number after every existing record, finished or not, so an abandoned record is never reused.
-    seq = max([0, *_all_seqs(spark, target)]) + 1
-    if previous is not None:
-        storage.mark(spark, storage.join(target, "_applied", previous.run_id))
-    rows = [(run_id, name, p, str(now)) for name, p in paths.items()]
-    record = spark.createDataFrame(rows, COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(storage.join(target, "_commits", f"seq={seq}"))
-    return seq
+                  previous: Published | None, ticket: int = 0) -> bool:
+    """Publish ``paths`` as the successor of ``previous``; ``False`` if another commit came first."""
+    own = storage.ScratchDirs()
+    claim = commits.claim_after(spark, target, previous.seq if previous else 0, lambda: _latest_seq(spark, target) or 0)
+    if claim is None:
+        return False
+    own.claim(claim)
+    try:
+        # Number after every existing record, finished or not, so an abandoned record is never reused.
+        seq = max([0, *_all_seqs(spark, target)]) + 1
+        if previous is not None:
+            storage.mark(spark, storage.join(target, "_applied", previous.run_id))
+        rows = [(run_id, name, p, str(now), ticket) for name, p in paths.items()]
+        record = spark.createDataFrame(rows, COMMIT_SCHEMA)
+        if commits.overtaken(spark, claim):
+            raise RefreshError("publishing took so long that another writer took over")
+        record.coalesce(1).write.mode("errorifexists").json(storage.join(target, "_commits", f"seq={seq}"))
+    except BaseException:
+        if not is_committed(spark, target, run_id):
+            storage.remove_own(spark, claim, own)
+        raise
+    return True
+
+
+def _publish(spark: SparkSession, target: str, run_id: str, now, change: Callable[[Published], dict[str, list[str]] | None],
+             ticket: int = 0) -> bool:
+    """Publish what ``change`` makes of the live commit, again from the new one whenever another writer was faster.
+
+    ``False`` if there is nothing to publish (``change`` returned ``None``).
+    """
+    while True:
+        live = published(spark, target)
+        paths = change(live or Published(0, "", {}))
+        if paths is None:
+            return False
+        if _write_commit(spark, target, run_id, paths, now, live, max(ticket, live.ticket if live else 0)):
+            return True
 
 
 # The job ---------------------------------------------------------------------------------------------
@@ -337,14 +400,18 @@ class RefreshResult:
 
 def refresh_all(spark: SparkSession, source: Source, target: str, run_date, now, run_id: str | None = None,
                 overlap_days: int = 30, on_staged: Callable[[str], None] | None = None,
-                key_collation: str | None = None, keep_balances: bool = False) -> RefreshResult:
+                key_collation: str | None = None, keep_balances: bool = False, keep_ages: bool = False) -> RefreshResult:
     """Refresh ``target`` from ``source``: validate, stage, audit, build versions, publish in one commit.
 
     A ``run_id`` already committed is skipped (the current marks are returned), which makes replays of
     the same extract idempotent. Without ``run_id`` a fresh one is used. Raises :class:`RefreshError`
     (publishing nothing) on a repeated master key, a NULL in a NOT NULL column or any failure.
     ``key_collation`` compares source master keys under a collation (such as ``UTF8_LCASE_RTRIM``).
-    ``keep_balances`` starts keeping closing balances per month; later refreshes continue by themselves.
+    ``keep_balances`` starts keeping totals per month and ``keep_ages`` the state of all stock ages, on the last day
+    that the next refresh won't change; later refreshes continue by themselves.
+
+    Other writers may publish meanwhile: their changes stay. If a refresh that began later was published first, this
+    one changes nothing more and counts as done.
     """
     check_overlap(overlap_days)
     if run_id is not None and is_committed(spark, target, run_id):
@@ -358,6 +425,7 @@ def refresh_all(spark: SparkSession, source: Source, target: str, run_date, now,
     except IntegrityError as e:
         raise RefreshError(f"source masters rejected: {e}") from e
 
+    ticket = commits.take_ticket(spark, target)
     prev = published(spark, target)
     prev_marks = prev.sync_log(spark) if prev is not None else None
     cut_rows = refresh_cutoffs(prev_marks, spark, overlap_days).collect()
@@ -376,57 +444,83 @@ def refresh_all(spark: SparkSession, source: Source, target: str, run_date, now,
             b = bad[0]
             raise RefreshError(f"{b['table_name']}.{b['column_name']} would get {b['violations']} NULL value(s)")
 
-        paths = dict(prev.paths) if prev is not None else {}
+        masters = {}
         for table in MASTERS:
             # The audited extract is the new version: move it out of staging rather than rewrite it.
-            out = storage.join(attempt, "data", table)
-            storage.rename_own(spark, storage.join(staging, table), out, scratch)
-            paths[table] = [out]
-
-        def version(table: str) -> list[str]:
-            out = storage.join(attempt, "data", table)
-            previous = prev.paths.get(table) if prev is not None else None
-            return fact_version(spark, table, previous, staged[table], cutoffs[table], out)
-
-        paths.update(in_parallel(version, FACTS))
-        if keep_balances or BALANCES in paths:
-            paths[BALANCES] = balance_version(spark, paths, min(cutoffs.values()), storage.join(attempt, "data", BALANCES))
-
+            masters[table] = [storage.join(attempt, "data", table)]
+            storage.rename_own(spark, storage.join(staging, table), masters[table][0], scratch)
         count_rows = spark.createDataFrame(
             [(MARK_NAMES[f], counts[f]) for f in FACTS], "table_name string, rows_synced long"
         )
-        marks = advance_marks(prev_marks, count_rows, run_date, now)
-        marks_dir = storage.join(attempt, "marks")
-        marks.coalesce(1).write.mode("overwrite").parquet(marks_dir)
-        paths["sync_log"] = [marks_dir]
-
-        _write_commit(spark, target, run_id, paths, now, prev)
+        built: dict[str, tuple[list[str] | None, list[str]]] = {}
+        tries = itertools.count()
+        since = min(cutoffs.values())
+
+        def change(live: Published) -> dict[str, list[str]] | None:
+            if live.ticket > ticket:
+                return None
+            data = storage.join(attempt, "data", f"try-{next(tries)}")
+
+            def version(table: str) -> list[str]:
+                previous = live.paths.get(table)
+                if table not in built or built[table][0] != previous:  # first, or changed by another writer
+                    out = storage.join(data, table)
+                    built[table] = previous, fact_version(spark, table, previous, staged[table], cutoffs[table], out)
+                return built[table][1]
+
+            paths = {**live.paths, **masters, **in_parallel(version, FACTS)}
+            if keep_balances or BALANCES in paths:
+                paths[BALANCES] = balance_version(spark, paths, since, storage.join(data, BALANCES))
+            if keep_ages or AGES in paths:
+                # The next refresh reads its source from run_date less the overlap on.
+                state_date = _first_day(dt.date.fromisoformat(str(run_date)) - dt.timedelta(days=overlap_days)) - dt.timedelta(days=1)
+                paths[AGES] = age_version(spark, paths, since, state_date, storage.join(data, AGES))
+            marks_dir = storage.join(data, "marks")
+            old_marks = live.sync_log(spark) if live.seq else None
+            advance_marks(old_marks, count_rows, run_date, now).coalesce(1).write.parquet(marks_dir)
+            return {**paths, "sync_log": [marks_dir]}
+
+        done = _publish(spark, target, run_id, now, change, ticket)
     except BaseException:
         if not is_committed(spark, target, run_id):  # a finished commit record names this attempt's data
             storage.remove_own(spark, attempt, scratch)
         raise
-    storage.remove_own(spark, staging, scratch)
-    pub = published(spark, target)
-    return RefreshResult(run_id, False, pub.sync_log(spark), counts, cutoffs)
+    if done:
+        storage.remove_own(spark, staging, scratch)
+    else:
+        storage.mark(spark, storage.join(target, "_applied", run_id))
+        storage.remove_own(spark, attempt, scratch)
+    return RefreshResult(run_id, not done, published(spark, target).sync_log(spark), counts, cutoffs)
 
 
 # Other changes to a target ---------------------------------------------------------------------------
 
-def republish(spark: SparkSession, target: str, build: Callable[[str, dict[str, list[str]]], dict[str, list[str]]],
-              now, changed_since=None) -> None:
+def republish(spark: SparkSession, target: str, build: Callable[[str, Published], dict[str, list[str]]], now) -> None:
     """Publish new versions of some tables in one commit; all other tables stay as they are.
 
-    ``build`` gets a fresh folder and the live paths, and returns the new paths of the tables it changed.
-    When facts change, ``changed_since`` is the first changed date: kept balances follow from there.
+    ``build`` gets a fresh folder and the live commit, and returns the new paths of the tables it changed; none,
+    and nothing is published. It is called again if another writer commits first. Kept totals and ages follow
+    from the first month of facts that changed.
     """
-    live, run_id, scratch = published(spark, target), f"change-{uuid.uuid4().hex[:12]}", storage.ScratchDirs()
+    run_id, scratch, tries = f"change-{uuid.uuid4().hex[:12]}", storage.ScratchDirs(), itertools.count()
     attempt = scratch.new(storage.join(target, "runs", run_id), "attempt")
-    data, paths = storage.join(attempt, "data"), dict(live.paths) if live is not None else {}
+
+    def change(live: Published) -> dict[str, list[str]] | None:
+        data = storage.join(attempt, f"data-{next(tries)}")
+        new = build(data, live)
+        if not new:
+            return None
+        paths = {**live.paths, **new}
+        months = {_month_of(p) or FLOOR for f in FACTS if f in new for p in set(new[f]) ^ set(live.paths.get(f, []))} - {NULL_MONTH}
+        if months and BALANCES in paths:
+            paths[BALANCES] = balance_version(spark, paths, min(months), storage.join(data, BALANCES))
+        if months and paths.get(AGES):
+            paths[AGES] = age_version(spark, paths, min(months), age_state_date(paths), storage.join(data, AGES))
+        return paths
+
     try:
-        paths.update(build(data, dict(paths)))
-        if changed_since is not None and BALANCES in paths:
-            paths[BALANCES] = balance_version(spark, paths, changed_since, storage.join(data, BALANCES))
-        _write_commit(spark, target, run_id, paths, now, live)
+        if not _publish(spark, target, run_id, now, change):
+            storage.remove_own(spark, attempt, scratch)
     except BaseException:
         if not is_committed(spark, target, run_id):
             storage.remove_own(spark, attempt, scratch)
@@ -435,18 +529,38 @@ def republish(spark: SparkSession, target: str, build: Callable[[str, dict[str,
 
 def save_tables(spark: SparkSession, target: str, frames: dict[str, DataFrame], now) -> None:
     """Store whole tables in ``target``, together or not at all; for example the grant tables."""
-    def build(data: str, _: dict[str, list[str]]) -> dict[str, list[str]]:
-        out = {}
-        for name, df in frames.items():
-            path = storage.join(data, name)
-            if name in FACTS:
-                out[name] = write_months(spark, df, path)
-            else:
-                df.write.parquet(path)
-                out[name] = [path]
-        return out
+    republish(spark, target, lambda data, live: _write_tables(spark, data, follow_users(live.tables(spark), frames)), now)
+
+
+def _write_tables(spark: SparkSession, data: str, frames: dict[str, DataFrame]) -> dict[str, list[str]]:
+    out = {}
+    for name, df in frames.items():
+        path = storage.join(data, name)
+        if name in FACTS:
+            out[name] = write_months(spark, df, path)
+        else:
+            df.write.parquet(path)
+            out[name] = [path]
+    return out
+
 
-    republish(spark, target, build, now, FLOOR if set(frames) & set(FACTS) else None)
+def follow_users(t: Tables, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``frames`` plus what must change with them: grants and admin entries go when their user goes.
+
+    Only a target that stores ``users`` knows who exists. There, new grants and admin entries for anyone else raise
+    :class:`stockroom.operators.access.GrantError`.
+    """
+    if "users" not in frames and "users" not in t.names:
+        return frames
+    users, out = frames.get("users", t.users if "users" in t.names else None), dict(frames)
+    for name in (*GRANTS, "admin_users"):
+        if name in frames:
+            stray = frames[name].join(users, "user_id", "left_anti").limit(1).collect()
+            if stray:
+                raise access.GrantError(f"{name}: no such user {stray[0]['user_id']!r}")
+        elif "users" in frames and name in t.names:
+            out[name] = access.prune_grants(t[name], users)
+    return out
 
 
 def save_grants(spark: SparkSession, target: str, now, stores: DataFrame | None = None,
@@ -455,12 +569,15 @@ def save_grants(spark: SparkSession, target: str, now, stores: DataFrame | None
 
     An unknown store or category raises :class:`stockroom.operators.access.GrantError` and changes nothing.
     """
-    t, frames = read_published(spark, target), {}
-    if stores is not None:
-        frames["user_store_access"] = access.set_store_grants(t, stores, caller)
-    if categories is not None:
-        frames["user_category_access"] = access.set_category_grants(t, categories, caller)
-    save_tables(spark, target, frames, now)
+    def build(data: str, live: Published) -> dict[str, list[str]]:
+        t, frames = live.tables(spark), {}
+        if stores is not None:
+            frames["user_store_access"] = access.set_store_grants(t, stores, caller)
+        if categories is not None:
+            frames["user_category_access"] = access.set_category_grants(t, categories, caller)
+        return _write_tables(spark, data, follow_users(t, frames))
+
+    republish(spark, target, build, now)
 
 
 def stock_on(spark: SparkSession, target: str, as_of) -> DataFrame:
@@ -471,6 +588,45 @@ def stock_on(spark: SparkSession, target: str, as_of) -> DataFrame:
     return balance_from_months(live.tables(spark, through=as_of, since=as_of), as_of)
 
 
+def store_reports_on(spark: SparkSession, target: str, dates: Iterable[dt.date], always_list=()) -> DataFrame:
+    """The store report of several dates, from kept monthly totals (see :mod:`stockroom.operators.history`).
+
+    Of the movements, only months are read that have not ended on a date; transfers apart.
+    """
+    live, dates = published(spark, target), sorted(set(dates))
+    if live is None or BALANCES not in live.paths:
+        raise ValueError(f"{target} keeps no monthly totals; refresh it with keep_balances=True")
+    months = {_first_day(d) for d in dates if not history.is_month_end(d)}
+    return history.store_reports(live.tables(spark, through=dates[-1]), dates, live.tables(spark, months=months), always_list)
+
+
+def stock_ages_on(spark: SparkSession, target: str, as_of) -> DataFrame:
+    """Days in stock of every batch that was ever in stock, and of its item, on a date.
+
+    With kept ages (``keep_ages``), only movements after their date are read.
+    """
+    live = published(spark, target)
+    return _ages(spark, live, as_of).filter("first_stock_date is not null").drop("state_date", "balance")
+
+
+def restore(spark: SparkSession, target: str, seq: int, now) -> None:
+    """Put the refreshed tables and their marks back to what commit ``seq`` held, in one commit.
+
+    Grants and other tables stay as they are. The next refresh reads its source from the restored marks on.
+    """
+    if not storage.exists(spark, storage.join(target, "_commits", f"seq={seq}", "_SUCCESS")):
+        raise ValueError(f"{target} has no commit {seq}")
+    old = _read_commit(spark, target, seq)
+    refreshed = {name: old.paths[name] for name in (*ALL_TABLES, "sync_log", BALANCES, AGES) if name in old.paths}
+
+    def change(live: Published) -> dict[str, list[str]]:
+        rest = {n: p for n, p in live.paths.items() if n not in (*ALL_TABLES, "sync_log", BALANCES, AGES)}
+        return rest | refreshed
+
+    # A refresh that is under way read its cutoffs from the faulty marks: a new ticket makes it step back.
+    _publish(spark, target, f"restore-{uuid.uuid4().hex[:12]}", now, change, commits.take_ticket(spark, target))
+
+
 def unused_folders(spark: SparkSession, target: str, keep: int = 2) -> list[str]:
     """Data folders that none of the newest ``keep`` commits uses, leftovers of failed runs included.
 

@@ -7,6 +7,7 @@ and to remove the scratch directories they created themselves.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,24 @@ def mark(spark: SparkSession, path: str) -> None:
         fs.create(p).close()
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; ``False`` if there is one already."""
+    fs, p = _fs(spark, path)
+    return bool(fs.createNewFile(p))
+
+
+def modified(spark: SparkSession, path: str) -> float:
+    """When a file was last changed, in seconds since 1970; now, if it is gone."""
+    fs, p = _fs(spark, path)
+    return fs.getFileStatus(p).getModificationTime() / 1000 if fs.exists(p) else time.time()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder; none if there is no folder."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the sub-directories of ``path`` (hidden ``_``/``.`` entries skipped)."""
     fs, p = _fs(spark, path)

@@ -71,7 +71,12 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "user_store_access": _s(("user_id", S), ("store_code", S)),
     "user_category_access": _s(("user_id", S), ("category", S)),
     "month_end_balances": _s(
-        ("store_code", S), ("barcode", S), ("sal_barcode", S), ("month_end", D), ("closing_qty", QTY)
+        ("store_code", S), ("barcode", S), ("sal_barcode", S), ("month_end", D), ("closing_qty", QTY),
+        ("last_day_qty", QTY), ("sold_qty", QTY), ("moved", BooleanType()),
+    ),
+    "stock_ages": _s(
+        ("store_code", S), ("barcode", S), ("sal_barcode", S), ("state_date", D), ("balance", QTY), ("first_stock_date", D),
+        ("last_stock_date", D), ("stock_age_days", LongType()), ("item_age_days", LongType()),
     ),
     "admin_users": _s(("user_id", S)),
     "users": _s(("user_id", S), ("email", S)),

@@ -8,12 +8,15 @@ the target shape. Conforming renames columns, cuts datetimes to dates and casts
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.schemas import SOURCE_SPECS, TABLE_SCHEMAS, SourceSpec
+from stockroom.schemas import FACTS, SOURCE_SPECS, TABLE_SCHEMAS, SourceSpec
 from stockroom.sources.tables import Tables
 
 FLOOR = "2000-01-01"
@@ -64,6 +67,65 @@ def extract_since(t: Tables, target: str, cutoff) -> DataFrame:
     return conform(t[target], target).filter(F.col("txn_date") >= F.lit(cutoff).cast("date"))
 
 
+@dataclass(frozen=True)
+class DateSlice:
+    """The rows of a fact dated from ``first`` to ``last``, both included; ``last`` is open when ``None``."""
+
+    first: dt.date
+    last: dt.date | None
+    rows: int
+
+    def predicate(self, column: str) -> str:
+        """The slice as a condition for a database or for Spark."""
+        since = f"{column} >= '{self.first}'"  # before the next day, as source columns may hold times
+        return since if self.last is None else f"{since} AND {column} < '{self.last + dt.timedelta(days=1)}'"
+
+
+def plan_slices(days: Iterable[tuple[dt.date, int]], cutoff: dt.date, slices: int) -> list[DateSlice]:
+    """Cut the time from ``cutoff`` on into slices of at most a ``slices``-th of the rows, in whole days.
+
+    ``days`` gives the number of rows per date, one entry per calendar day at most. A day that alone exceeds the
+    limit is a slice of its own. Every date belongs to exactly one slice; some slices may be empty.
+    """
+    days = sorted((day, n) for day, n in days if day >= cutoff)
+    limit = -(-sum(n for _, n in days) // slices)
+    out, start, rows, one = [], cutoff, 0, dt.timedelta(days=1)
+    for day, n in days:
+        if rows + n > limit and day > start:
+            out.append(DateSlice(start, day - one, rows))
+            start, rows = day, 0
+        if n > limit:
+            out.append(DateSlice(day, day, n))
+            start = day + one
+        else:
+            rows += n
+    return [*out, DateSlice(start, None, rows)]
+
+
+def read_slices(read: Callable[[DateSlice], DataFrame], slices: Sequence[DateSlice]) -> DataFrame:
+    """All slices as one extract, each read by a query of its own, side by side; ``slice_no`` counts from 1."""
+    parts = [read(s).withColumn("slice_no", F.lit(i)) for i, s in enumerate(slices, 1)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def sliced_extraction(t: Tables, cutoff: dt.date, slices: int) -> DataFrame:
+    """``table_name, slice_no, from_date, to_date, row_count``: every fact read in date slices."""
+    found = []
+    for fact in FACTS:
+        rows = extract_since(t, fact, cutoff)
+        plan = plan_slices(map(tuple, rows.groupBy("txn_date").count().collect()), cutoff, slices)
+        counts = {r["slice_no"]: r["count"] for r in read_slices(
+            lambda s: rows.filter(s.predicate("txn_date")), plan).groupBy("slice_no").count().collect()}
+        found += [(fact, i, s.first, s.last, counts.get(i, 0)) for i, s in enumerate(plan, 1)]
+    return t.spark.createDataFrame(found, "table_name string, slice_no int, from_date date, to_date date, row_count bigint")
+
+
+def jdbc_day_counts(spec: SourceSpec, cutoff) -> str:
+    """The SELECT that counts a fact's rows per date at the source."""
+    day = f"CAST({spec.date_column} AS DATE)"
+    return f"SELECT {day} AS day, COUNT(*) AS row_count FROM {spec.source_table} WHERE {spec.date_column} >= '{cutoff}' GROUP BY {day}"
+
+
 def jdbc_query(spec: SourceSpec, cutoff=None) -> str:
     """The SELECT sent to the source for one table (cutoff bound inline; prices collapsed per batch)."""
     cols = ", ".join(spec.source_columns)
@@ -79,12 +141,19 @@ def jdbc_query(spec: SourceSpec, cutoff=None) -> str:
 
 def read_jdbc(spark, url: str, target: str, cutoff=None, properties: Mapping[str, str] | None = None,
               partition_column: str | None = None, lower_bound=None, upper_bound=None,
-              num_partitions: int | None = None) -> DataFrame:
+              num_partitions: int | None = None, date_slices: int = 8) -> DataFrame:
     """Extract one table from a JDBC source and conform it.
 
-    With ``partition_column`` and bounds the read is split into ``num_partitions`` parallel queries.
+    A fact with a cutoff is read in ``date_slices`` queries of similar size, which the source answers side by side. With
+    ``partition_column`` and bounds the read is split into ``num_partitions`` by that column instead.
     """
     spec = SOURCE_SPECS[target]
+    if spec.is_fact and cutoff is not None and date_slices > 1 and partition_column is None:
+        options = {"fetchsize": "10000", **(properties or {})}
+        counts = spark.read.jdbc(url, f"({jdbc_day_counts(spec, cutoff)}) days", properties=options).collect()
+        plan = plan_slices([(r[0], int(r[1])) for r in counts], dt.date.fromisoformat(str(cutoff)), date_slices)
+        rows = spark.read.jdbc(url, f"({jdbc_query(spec)}) src", predicates=[s.predicate(spec.date_column) for s in plan], properties=options)
+        return conform(rows, target, spec.source_columns)
     reader = spark.read.format("jdbc").option("url", url).option("fetchsize", "10000")
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
