@@ -137,6 +137,13 @@ def own_grants(t: Tables, user_id: str) -> DataFrame:
     return stores.unionByName(cats)
 
 
+def entries(t: Tables) -> DataFrame:
+    """``user_id, grant_type, value`` of every store grant, category grant and administrator."""
+    admins = t.admin_users.select("user_id", F.lit("admin").alias("grant_type"), F.lit("").alias("value"))
+    return admins.unionByName(t.user_store_access.select("user_id", F.lit("store").alias("grant_type"), F.col("store_code").alias(
+        "value"))).unionByName(t.user_category_access.select("user_id", F.lit("category").alias("grant_type"), F.col("category").alias("value")))
+
+
 def _replace_grants(grants: DataFrame, changes: DataFrame, list_col: str, value_col: str,
                     valid: DataFrame, what: str) -> DataFrame:
     """Validate ``changes`` (``user_id, <list_col>``) as a whole, then replace each changed user's rows."""
