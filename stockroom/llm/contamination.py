@@ -8,7 +8,8 @@ re-parameterised replaces a name by the same name throughout, chance matches don
 name's most frequent replacement are dropped. Numbers and units change independently of each other. A window
 with fewer than ``LEAST_WORDS`` words outside placeholders says nothing once they are refilled, and must be equal.
 
-An item of fewer than eight words is one window of its own length and must be held word for word, in any case.
+An item of fewer than eight words must be held word for word, in any case, and as a sentence or line of its own:
+short answers such as "yes" stand inside countless sentences.
 
 Defined results: null texts and texts without words match nothing; a repeated item or document matches once.
 Texts are read whole.
@@ -23,6 +24,8 @@ WINDOW = 8
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
 #: Mark of other capitalised words: a name's place in the second template, a plain word in the first.
 INITIAL = "\x04"
+#: Mark between sentences.
+BREAK = "\x05"
 #: Least share of an item's windows that a document must hold.
 LEAST_SHARE = 0.4
 LEAST_WORDS = 2
@@ -88,29 +91,36 @@ def leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
             .select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"),
                     F.least(F.col("found") / F.col("windows"), F.lit(1.0)).alias("share"), "reworded")
             .filter(F.col("share") >= LEAST_SHARE))
-    short = items.filter(F.col("item").isNotNull() & (F.col("norm") != "")).select("item", _plain("norm").alias("asked")).withColumn(
-        "length", F.size(F.split("asked", " "))).filter(F.col("length") < WINDOW).distinct()
+    short = benchmark.select(F.col(item_column).alias("item"), normalise(F.lower(text_column)).alias("norm"), _sentences(
+        F.col(text_column)).alias("asked")).filter((F.col("norm") != "") & (F.size(F.split("norm", " ")) < WINDOW) & F.col("item").isNotNull())
+    short = short.select("item", "asked", F.size(F.split("asked", " ")).alias("length")).distinct()
     counts = {row["length"]: row["count"] for row in short.groupBy("length").count().collect()}
     if not counts:
         return found
     if sum(counts.values()) <= BROADCAST_WINDOWS:
         short = F.broadcast(short)
-    held = _passages(texts, sorted(counts)).join(short, ["asked", "length"]).select("doc", "item").distinct()
+    whole = documents.select(F.col(id_column).alias("doc"), _sentences(F.col(text_column)).alias("marked"))
+    held = _passages(whole, sorted(counts)).join(short, ["asked", "length"]).select("doc", "item").distinct()
     verbatim = held.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), F.lit(1.0).alias("share"), F.lit(False).alias("reworded"))
     return found.unionByName(verbatim).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min("reworded").alias("reworded"))
 
 
-def _plain(norm: str) -> Column:
-    return F.translate(norm, NAME + NUMBER + UNIT + INITIAL, "")
+def _sentences(text: Column) -> Column:
+    """Lower-case words with single spaces; ``BREAK`` stands before, between and after sentences and lines."""
+    text = F.regexp_replace(F.translate(F.lower(F.coalesce(text, F.lit(""))), BREAK, " "), r"[.!?]+(?![\p{L}\p{N}])|[\n\r]+", f" {BREAK} ")
+    words = F.regexp_replace(F.concat(F.lit(BREAK), F.lit(" "), text, F.lit(f" {BREAK}")), rf"[^\p{{L}}\p{{M}}\p{{N}}{BREAK}]+", " ")
+    return F.regexp_replace(words, rf"{BREAK}(?:\x20{BREAK})+", BREAK)
 
 
 def _passages(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """``doc, length, asked`` for every run of so many words of each text."""
-    last = F.size("words") - F.col("length")
-    return (texts.select("doc", F.split(_plain("norm"), " ").alias("words"))
-            .withColumn("length", F.explode(F.array(*map(F.lit, lengths))))
-            .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-            .select("doc", "length", F.array_join(F.slice("words", F.col("at") + 1, F.col("length")), " ").alias("asked")))
+    """``doc, length, asked`` for every run of so many words and breaks that begins and ends with a break."""
+    def runs(length: int) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: (F.get("words", i - 1) == BREAK) & F.coalesce(
+            F.get("words", i + length - 2) == BREAK, F.lit(False)))
+        return F.transform(starts, lambda i: F.struct(F.lit(length).alias("length"), F.array_join(F.slice("words", i, length), " ").alias("asked")))
+
+    return (texts.select("doc", F.split("marked", " ").alias("words"))
+            .select("doc", F.explode(F.concat(*map(runs, lengths))).alias("run")).select("doc", "run.*"))
 
 
 def _judged(window: Column) -> Column:

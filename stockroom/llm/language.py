@@ -34,7 +34,12 @@ BUCKETS = 4096
 BLOCK = 1 << 20
 UNKNOWN = "und"
 RESULT = "language string, score double"
-_LETTER = re.compile(r"[^\W\d_]")
+_SIGN = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter; number signs such as ``²`` or ``Ⅷ`` are none."""
+    return any(sign[0].isalpha() for sign in _SIGN.finditer(text))
 
 
 def family_of(language: str) -> str:
@@ -79,7 +84,7 @@ class LanguageModel:
     pairs: dict[str, list[tuple[int, int, int]]] = field(default_factory=dict)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.families or text is None or not _LETTER.search(text):
+        if not self.families or text is None or not has_letter(text):
             return UNKNOWN, 0.0
         margins = self.machines[:, :-1] @ trigram_vector(text) + self.machines[:, -1]
         ranked = np.argsort(-margins[:len(self.families)], kind="stable")
@@ -111,7 +116,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: st
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[[bool(_LETTER.search(t)) for t in batch["text"]]]
+            batch = batch[[bool(has_letter(t)) for t in batch["text"]]]
             yield pd.DataFrame({"language": batch["language"],
                                 "vector": [trigram_vector(t).astype(np.float16).tobytes() for t in batch["text"]]})
 

@@ -6,7 +6,8 @@ and leaves come out in that order. How many leaves a query visits is calibrated
 is widened until the wanted share of true neighbours lies in the visited leaves.
 
 Defined results: vectors that are null, zero, hold null or non-finite components, or differ in length from
-most, take no part as query or candidate. Ties go to the smaller id; a query's own id is never found.
+most, take no part as query or candidate. Ties go to the smaller id; a query's own id is never found. Exactly repeated
+rows count once.
 """
 
 from __future__ import annotations
@@ -90,6 +91,11 @@ def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres * centres).sum(1) - 2 * (x @ centres.T), axis=1)
 
 
+def _once(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows without exact repeats, which always lie in the same block."""
+    return rows[~pd.DataFrame({"id": rows["id"], "v": [v.tobytes() for v in rows["v"]]}).duplicated().to_numpy()]
+
+
 def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple]:
     """Each query's k best of a block. Scores are summed alike for every pair, so equal vectors tie exactly."""
     rough, out = queries @ vectors.T, []
@@ -154,6 +160,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "
     def compare(queries: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(near):
+            queries, near = _once(queries), _once(near)
             ids, x = near["id"].to_numpy(), np.stack(near["v"])
             for at in range(0, len(queries), 256):
                 part = queries.iloc[at:at + 256]

@@ -90,10 +90,10 @@ def mask(documents: DataFrame, id_column: str = "doc_id", text_column: str = "te
     The name it is assigned to stays. Texts without findings stay as they are, nulls included.
     """
     hidden = (scan(documents, id_column, text_column, owner_column)
-              .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.transform("spans", lambda s: F.struct(
-                  (s["end"] - F.length(s["value"])).alias("start"), s["end"].alias("end"), s["live"].alias("live"))).alias("_hidden"))
-              .filter(F.size("_hidden") > 0))
-    text = F.col(text_column)
+              .select("doc_id", "text_key", F.transform("spans", lambda s: F.struct(
+                  (s["end"] - F.length(s["value"])).alias("start"), s["end"].alias("end"), s["live"].alias("live"))).alias("hidden"))
+              .filter(F.size("hidden") > 0))
+    text = F.col("row")[text_column]
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(state: Column, s: Column) -> Column:
@@ -103,9 +103,10 @@ def mask(documents: DataFrame, id_column: str = "doc_id", text_column: str = "te
             s["end"].alias("at"),
             F.concat(state["parts"], F.when(s["start"] < state["at"], F.array().cast("array<string>")).otherwise(F.array(gap, name))).alias("parts")))
 
-    masked = F.aggregate(F.array_sort("_hidden"), start, step, lambda state: F.concat(
+    masked = F.aggregate(F.array_sort("hidden"), start, step, lambda state: F.concat(
         F.array_join(state["parts"], ""), F.substring(text, (state["at"] + 1).cast("int"), F.length(text))))
-    joined = documents.withColumns({"_row_id": F.col(id_column), "_row_key": F.xxhash64(F.coalesce(text, F.lit("")))})
-    return (joined.join(hidden, F.col("_row_id").eqNullSafe(F.col("_id")) & (F.col("_row_key") == F.col("_key")), "left")
-            .withColumn(text_column, F.when(F.col("_hidden").isNull(), text).otherwise(masked))
-            .select(*documents.columns))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.col(id_column).alias("id"),
+                            F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))).alias("key"))
+    new_text = F.when(F.col("hidden").isNull(), text).otherwise(masked)
+    return rows.join(hidden, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left").select(
+        *[(new_text if c == text_column else F.col("row")[c]).alias(c) for c in documents.columns])

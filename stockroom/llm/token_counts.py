@@ -90,9 +90,8 @@ class UnigramCounter:
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        text = text.replace(" ", SPACE)
         total = 0
-        for word in (text if text[0] == SPACE else SPACE + text).split(SPACE)[1:]:
+        for word in text.replace(" ", SPACE).split(SPACE):  # the text's first word has a space mark in front, too
             n = self.known.get(word)
             if n is None:
                 n = self.segment(SPACE + word)

@@ -77,3 +77,7 @@ def test_many_labels_share_one_total(spark):
     table = spark.range(40_000).selectExpr("id", "if(id < 20000, id % 100, 100 + id % 2) as label")
     counts = {r["label"]: r["count"] for r in bounded_sample(table, "label", F.col("id"), 5000, 10_000).groupBy("label").count().collect()}
     assert len(counts) == 102 and 9000 < sum(counts.values()) < 11_000
+
+
+def test_number_signs_are_no_letters():
+    assert [language.has_letter(t) for t in ("½ ² ① Ⅷ 12", "", "² é", "日")] == [False, False, True, True]

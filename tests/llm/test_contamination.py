@@ -67,3 +67,8 @@ def test_short_questions_are_found_word_for_word(found, prose):
     rows = [(1, f"{prose(1, 40_000)}. What is the capital of France? Paris."), (2, "what is the capital of france"),
             (3, "What is the capital of Spain?"), (4, f"Who wrote Hamlet? {QUESTION}"), (5, "?"), (6, None)]
     assert found(rows, items) == {(1, 1): False, (2, 1): False, (4, 2): False, (4, 5): False}
+
+
+def test_short_answers_count_only_on_their_own(found):
+    rows = [(1, "She said yes to all of it, and 3.5 of them came"), (2, "Is it? Yes! It is."), (3, "first line\nyes\nlast line"), (4, "(Yes.)")]
+    assert set(found(rows, [(1, "Yes"), (2, "5")])) == {(2, 1), (3, 1), (4, 1)}

@@ -50,3 +50,9 @@ def test_ties_copies_and_unusable_vectors(spark):
 def test_few_or_no_rows(spark):
     assert search(spark, [(0, [1, 0]), (1, [0, 1])], 10) == {0: [(1, 0.0)]}
     assert search(spark, [(0, [1, 0])], 10) == {} and search(spark, [], 10) == {}
+
+
+def test_repeated_rows_take_no_places(spark):
+    rows = [(1, [1.0, 0.0])] * 5 + [(i, [0.5, i]) for i in range(2, 9)] + [(0, [1.0, 0.1])] * 2
+    found, true = search(spark, rows, 10), exact(sorted({i: v for i, v in rows}.items()), [0], 5)
+    assert [i for i, _ in found[0]] == [i for i, _ in true[0]] and len(found[0]) == 5

@@ -58,3 +58,9 @@ def test_null_columns_and_empty_table(documents, spark):
     assert len(secrets.scan(nulls).first()["spans"]) == 1
     assert secrets.mask(nulls).first()["text"] == "token=[credential]"
     assert secrets.scan(documents([])).count() == 0
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    names = ["_id", "_row_id", "id", "key", "hidden", "row", "text_key"]
+    table = spark.createDataFrame([(1, "token=abcdefgh", "s", *names)], ["doc_id", "text", "source", *names])
+    assert tuple(secrets.mask(table).first()) == (1, "token=[credential]", "s", *names)

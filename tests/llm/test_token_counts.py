@@ -13,17 +13,18 @@ from stockroom.llm import jobs, token_counts
 TEXTS = ["", "a", " a", "a  b ", "The quick brown fox", "naïve Ünïcode 日本語 🙂🙂 x", "tab\tand\nline", "word " * 5000, "aaaaaaaaaaaaaa" * 30, "▁▁ a▁b"]
 
 
-def reference(vocabulary, byte_fallback):
-    tokenizer = Tokenizer(Unigram(vocabulary, 0, byte_fallback))
-    tokenizer.pre_tokenizer = Metaspace(prepend_scheme="always", split=True)
+def reference(vocabulary):
+    """Splits texts that begin with a space: a first word always has one in front."""
+    tokenizer = Tokenizer(Unigram(vocabulary, 0, False))
+    tokenizer.pre_tokenizer = Metaspace(prepend_scheme="never", split=True)
     return tokenizer
 
 
 def test_counts_equal_the_tokenizers(documents, prose):
     model = token_counts.learn_vocabulary(documents([(i, f"The quick {prose(i)}") for i in range(50)]))
-    tokenizer = reference(token_counts.read_vocabulary(model), True)
+    tokenizer = SentencePieceProcessor(model_proto=model)
     found = documents(list(enumerate([*TEXTS, None]))).select("doc_id", token_counts.count_tokens(F.col("text"), model).alias("n")).collect()
-    assert [r["n"] for r in sorted(found)] == [len(tokenizer.encode(t).ids) for t in TEXTS] + [0]
+    assert [r["n"] for r in sorted(found)] == [len(tokenizer.encode(t)) for t in TEXTS] + [0]
 
 
 def test_documents_are_counted_as_by_a_trained_tokenizer(spark):
@@ -55,7 +56,7 @@ def test_ties_and_unknown_runs(seed):
     pieces = {"".join(rng.choices("ab▁c", k=rng.randint(1, 4))) for _ in range(25)}
     pieces = [p for p in pieces if "▁" not in p[1:]]
     vocabulary = [("<unk>", 0.0)] + [(p, -float(rng.randint(1, 3))) for p in sorted(pieces)]
-    counter, tokenizer = token_counts.UnigramCounter(vocabulary), reference(vocabulary, False)
+    counter, tokenizer = token_counts.UnigramCounter(vocabulary), reference(vocabulary)
     for _ in range(200):
         text = "".join(rng.choices("abcd ", k=rng.randint(0, 12)))
-        assert counter.count(text) == len(tokenizer.encode(text).ids), text
+        assert counter.count(text) == (len(tokenizer.encode(" " + text).ids) if text else 0), text
