@@ -2,9 +2,9 @@
 
 Rows are leaves, ordered within groups (such as languages). Every ``FAN`` consecutive nodes become one, until a
 group has a single node; the groups' nodes are joined likewise to the root. The tree is cut into aligned blocks
-of up to ``LEVELS`` levels above its leaves. A block is one task's work and one row of the manifest: its digests in van Emde Boas order,
-where a tree is split at half its height, the upper part stored first and then each lower part, all by the same
-rule. Siblings then lie close together whatever the size of a memory page. Blocks' top nodes are the leaves of
+of up to ``LEVELS`` levels above its leaves. A block is one task's work and one row of the manifest: its digests in
+van Emde Boas order, where a tree is split at half its height, the upper part stored first and then each lower
+part, all by the same rule. Siblings then lie close together whatever the size of a memory page. Blocks' top nodes are the leaves of
 the next tier of blocks.
 
 Digests are SHA-256 in lower-case hexadecimal, of the children's digests as text, concatenated.
