@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import access, ageing, balances, ledger, planning, quality, reports, transfers, trends, valuation
+from stockroom.operators import access, ageing, balances, ledger, planning, quality, reports, sales, transfers, trends, valuation
 from stockroom.plans import table_functions
 from stockroom.sources import extract
 from stockroom.sources.tables import Tables
@@ -162,6 +162,20 @@ def demand_forecast(spark, tables_dir, as_of=REPORT_DATE) -> DataFrame:
     return planning.demand_forecast(tables(spark, tables_dir), as_of)
 
 
+# Sales ----------------------------------------------------------------------------------------------
+
+def gross_margin(spark, tables_dir) -> DataFrame:
+    return sales.gross_margin(tables(spark, tables_dir))
+
+
+def bought_together(spark, tables_dir, min_invoices=3) -> DataFrame:
+    return sales.bought_together(tables(spark, tables_dir), min_invoices)
+
+
+def stockout_losses(spark, tables_dir, as_of=REPORT_DATE, days=364, min_days=28) -> DataFrame:
+    return sales.stockout_losses(tables(spark, tables_dir), as_of, days, min_days)
+
+
 # Entitlements and lookups ---------------------------------------------------------------------------
 
 def allowed_stores(spark, tables_dir) -> DataFrame:
@@ -256,6 +270,10 @@ def month_end_positions(spark, tables_dir, first_month=SPAN_FIRST_MONTH, last_mo
     return trends.month_end_positions(tables(spark, tables_dir), first_month, last_month)
 
 
+def past_price_valuation(spark, tables_dir, first_month=SPAN_FIRST_MONTH, last_month=SPAN_LAST_MONTH) -> DataFrame:
+    return trends.past_price_valuation(tables(spark, tables_dir), first_month, last_month)
+
+
 def stock_age_quantiles(spark, tables_dir, as_of=REPORT_DATE, stores=None) -> DataFrame:
     return trends.stock_age_quantiles(tables(spark, tables_dir), as_of, stores)
 

@@ -18,14 +18,15 @@ QUERIES = [
     "constraint_violations", "price_conflicts", "status_profile", "never_extracted_rows", "shared_store_names",
     "orphan_movements", "negative_stock_exceptions", "transfer_shortfalls", "unmatched_receipts",
     "transfer_lead_time", "month_end_positions", "monthly_movement_summary", "stock_turnover",
-    "stock_arrival_age", "replenishment_plan", "year_on_year_stock",
+    "stock_arrival_age", "replenishment_plan", "year_on_year_stock", "gross_margin", "bought_together",
+    "stockout_losses", "past_price_valuation",
 ]
 
 # Queries that join the store and item masters by code: a repeated code must fail them.
 NEED_UNIQUE_MASTERS = {
     "valued_position", "listed_position", "store_report", "item_report", "batch_report", "batch_search",
     "category_valuation", "dead_stock", "report_reconciliation", "scoped_store_report_all_users", "master_integrity",
-    "stock_turnover", "year_on_year_stock",
+    "stock_turnover", "year_on_year_stock", "gross_margin",
 }
 
 
