@@ -1,7 +1,9 @@
 """Physical plans: filters reach the scans, no Python evaluation, no products, no global windows."""
 
 from builders import data_dir
+from stockroom.operators import reports
 from stockroom.plans import jobs
+from stockroom.sources.tables import Tables
 
 
 def plan(df) -> str:
@@ -61,3 +63,18 @@ def test_each_fact_is_read_once(spark):
             assert scans[fact] == 1, (name, fact, scans[fact])
         # Transfers feed both the ledger and the in-transit match in reports.
         assert scans["store_delivery_details"] <= 2 and scans["store_delivery_receive"] <= 2
+
+
+def test_search_reads_only_the_items_it_finds(spark):
+    t = Tables.from_dir(spark, data_dir("sf0.001"))
+    item = t.product_file.filter("user_barcode is not null").first()
+    text = plan(reports.batch_search(t, jobs.REPORT_DATE, item.user_barcode))
+    facts = [line for line in text.splitlines() if "FileScan parquet" in line and "txn_date" in line]
+    assert len(facts) >= 7 and all(item.barcode in line for line in facts)
+
+
+def test_search_with_many_items_searches_the_whole_report(spark, monkeypatch):
+    t = Tables.from_dir(spark, data_dir("sf0.001"))
+    few = reports.batch_search(t, jobs.REPORT_DATE, "199%-0_").collect()
+    monkeypatch.setattr(reports, "SEARCHED_ITEMS", 0)
+    assert few and reports.batch_search(t, jobs.REPORT_DATE, "199%-0_").collect() == few
