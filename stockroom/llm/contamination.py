@@ -46,15 +46,26 @@ def normalise(text: Column) -> Column:
 
 
 def _windows(table: DataFrame) -> DataFrame:
-    """``table`` with a row for each window of its column ``norm``: where it starts, and its templates' hashes."""
+    """``table`` with a row for each window of its column ``norm``: where it starts, and its templates' hashes.
+
+    A window that is nearly all placeholders is hashed with its own words, as these must be equal anyway: else every
+    window of a table of numbers would meet every such window of the benchmark.
+    """
     template = F.regexp_replace("norm", rf"([{NAME}{NUMBER}{UNIT}])[^\x20]+", "$1")
     last = F.size("first") - WINDOW
-    hashes = [F.xxhash64(*[F.get(name, F.col("at") + i) for i in range(WINDOW)]) for name in ("first", "second")]
+    exact = F.xxhash64(*[F.get("exact", F.col("at") + i) for i in range(WINDOW)])
+
+    def window(name: str) -> Column:
+        words = [F.get(name, F.col("at") + i) for i in range(WINDOW)]
+        plain = sum((word > UNIT).cast("int") for word in words)
+        return F.when(plain < LEAST_WORDS, exact).otherwise(F.xxhash64(*words))
+
     return (table.withColumns({"first": F.split(F.translate(template, INITIAL, ""), " "),
-                               "second": F.split(F.regexp_replace(template, rf"{INITIAL}[^\x20]+", NAME), " ")})
+                               "second": F.split(F.regexp_replace(template, rf"{INITIAL}[^\x20]+", NAME), " "),
+                               "exact": F.split(F.translate("norm", INITIAL + NAME, ""), " ")})
             .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-            .withColumn("window", F.explode(F.array_distinct(F.array(*hashes))))
-            .drop("first", "second"))
+            .withColumn("window", F.explode(F.array_distinct(F.array(window("first"), window("second")))))
+            .drop("first", "second", "exact"))
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",

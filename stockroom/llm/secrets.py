@@ -2,8 +2,8 @@
 
 Three patterns find credentials: assignments to a secret's name, access key ids and long hexadecimal
 strings. Other long mixed tokens are candidates. Every value is hashed and counted over the whole corpus by
-distinct documents and distinct owners: a value that several owners or very many documents hold is a copied
-example, any other looks live. Candidates that look live become findings too.
+distinct documents and distinct owners: a value that several owners hold, or a good part of its owner's many
+documents, is a copied example, any other looks live. Candidates that look live become findings too.
 
 Spans count code points, end exclusive. Defined results: a null text is an empty one without findings; a null
 owner is an owner of its own; exactly repeated rows are reported once.
@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from stockroom.llm.workspace import Workspace
+
 #: Patterns in the order in which their kinds are listed; the value is the group named in the second place.
 PATTERNS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2),
@@ -24,8 +26,9 @@ KINDS = list(PATTERNS)
 LEAST_ASSIGNED = 6
 #: A value held by more owners than this is a copied example.
 MOST_OWNERS = 2
-#: So is a value in more documents than this, however few their owners: one site can repeat an example on every page.
-MOST_HOLDERS = 100
+#: So is a value in more documents than this, if they are also this share of all that its owners have: one site can
+#: repeat an example on every page, while a token that leaked into many pages of a large site is still live.
+MOST_HOLDERS, MOST_SHARE = 100, 0.01
 
 
 def spans(text: Column, kind: str) -> Column:
@@ -53,22 +56,26 @@ def scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "te
          owner_column: str = "source") -> DataFrame:
     """``doc_id, text_key, spans`` for each document, spans as ``struct<start, kind, end, value, live>`` in order.
 
-    Only values, never texts, are shuffled; counts per value are combined before the shuffle, so a value that
-    a third of all rows hold costs no large task.
+    Texts are scanned once: what is found is written to the shared checkpoint folder and read for counting and
+    for judging. Only values, never texts, are shuffled; documents are counted per value and owner first, so a
+    value that a third of all rows hold costs no large task there.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    found = documents.select(
+    found = Workspace(documents.sparkSession, "secrets").write(documents.select(
         F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_key"),
         F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"),
-        F.concat(*[spans(text, kind) for kind in KINDS]).alias("spans"))
+        F.concat(*[spans(text, kind) for kind in KINDS]).alias("spans")), "found")
     each = found.select("doc_id", "text_key", "owner", F.explode_outer("spans").alias("span")).withColumn(
         "value_key", F.coalesce(F.sha2("span.value", 256), F.hex(F.xxhash64("doc_id"))))  # no key that all others share
-    holders = (each.filter("span is not null").groupBy("value_key")
-               .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("doc_id").alias("holders")))
-    judged = each.join(holders, "value_key", "left").select(
+    owned = found.groupBy("owner").agg(F.count("*").alias("owned"))
+    holders = (each.filter("span is not null").groupBy("value_key", "owner").agg(F.count_distinct("doc_id").alias("holders"))
+               .join(owned, "owner").groupBy("value_key")
+               .agg(F.count("*").alias("owners"), F.sum("holders").alias("holders"), F.sum("owned").alias("owned")))
+    example = (F.col("owners") > MOST_OWNERS) | (
+        (F.col("holders") > MOST_HOLDERS) & (F.col("holders") >= MOST_SHARE * F.col("owned")))
+    judged = each.join(holders.select("value_key", (~example).alias("live")), "value_key", "left").select(
         "doc_id", "text_key", F.when(F.col("span").isNotNull(), F.struct(
-            "span.start", "span.kind", "span.end", "span.value",
-            ((F.col("owners") <= MOST_OWNERS) & (F.col("holders") <= MOST_HOLDERS)).alias("live"))).alias("span"))
+            "span.start", "span.kind", "span.end", "span.value", "live")).alias("span"))
     listed = judged.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("span")).alias("spans"))
     is_token = lambda s: s["kind"] == KINDS.index("token")
     taken = F.transform(F.filter("spans", lambda s: ~is_token(s)), lambda s: s["end"])

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from stockroom.llm import contamination
@@ -72,3 +74,31 @@ def test_short_questions_are_found_word_for_word(found, prose):
 def test_short_answers_count_only_on_their_own(found):
     rows = [(1, "She said yes to all of it, and 3.5 of them came"), (2, "Is it? Yes! It is."), (3, "first line\nyes\nlast line"), (4, "(Yes.)")]
     assert set(found(rows, [(1, "Yes"), (2, "5")])) == {(2, 1), (3, 1), (4, 1)}
+
+
+def test_tables_of_numbers_stay_cheap(found):
+    rng = random.Random(1)
+    rows = [(i, " ".join(str(rng.randrange(10**6)) for _ in range(20_000))) for i in range(4)]
+    items = [(i, " ".join(text.split()[500 * i:500 * i + 200])) for i, text in rows]
+    assert found(rows, items) == {(i, i): False for i in range(4)}
+
+
+def test_shares_equal_comparing_every_window(spark, documents, prose):
+    rng = random.Random(2)
+    items = {i: prose(i, 30).split() for i in range(8)}
+    rows = []
+    for doc in range(40):
+        parts = [prose(100 + doc, 30).split()]
+        for i in rng.sample(sorted(items), 3):
+            start = rng.randrange(20)
+            parts += [items[i][start:start + rng.randrange(5, 31)], prose(200 + doc, 9).split()]
+        rows.append((doc, " ".join(word for part in parts for word in part)))
+
+    def windows(words):
+        return [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+
+    shares = {(doc, i): sum(w in set(windows(text.split())) for w in windows(item)) / len(windows(item))
+              for doc, text in rows for i, item in items.items()}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.share for r in contamination.leaks(documents(rows), benchmark).collect()}
+    assert found == pytest.approx({pair: share for pair, share in shares.items() if share >= contamination.LEAST_SHARE})

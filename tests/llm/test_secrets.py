@@ -41,6 +41,13 @@ def test_examples_repeated_by_one_owner_are_not_live(documents):
     assert found == {i: [False] for i in often} | {i: [True] for i in few}
 
 
+def test_a_token_on_a_small_part_of_a_large_site_is_live(documents):
+    leaked, pages = "own12345678901234567890xyz", 150
+    rows = [(i, f"see {leaked} here" if i < pages else "clean") for i in range(pages * 101)]
+    found = secrets.scan(documents(rows)).filter("size(spans) > 0")
+    assert found.filter("spans[0].live").count() == pages
+
+
 def test_masking_removes_values_and_nothing_else(documents):
     copied = {i: f"token = abcdefgh{i}" for i in range(3)} | {i: "token = published1" for i in range(10, 14)}
     rows = list(copied.items()) + [(20, None), (21, "clean text"), (22, f"a {HEX} b {KEY}. c"), (22, f"a {HEX} b {KEY}. c")]
