@@ -1,7 +1,9 @@
 """Physical plans: filters reach the scans, no Python evaluation, no products, no global windows."""
 
+import datetime as dt
+
 from builders import data_dir
-from stockroom.operators import reports
+from stockroom.operators import balances, history, reports
 from stockroom.plans import jobs
 from stockroom.sources.tables import Tables
 
@@ -78,3 +80,12 @@ def test_search_with_many_items_searches_the_whole_report(spark, monkeypatch):
     few = reports.batch_search(t, jobs.REPORT_DATE, "199%-0_").collect()
     monkeypatch.setattr(reports, "SEARCHED_ITEMS", 0)
     assert few and reports.batch_search(t, jobs.REPORT_DATE, "199%-0_").collect() == few
+
+
+def test_dates_of_a_history_are_multiplied_after_the_last_join(spark):
+    t = Tables.from_dir(spark, data_dir("sf0.001"))
+    t = t.with_frames(month_end_balances=balances.month_end_balances(t))
+    days = [dt.date(2026, 5, 31), jobs.REPORT_DATE]
+    lines = plan(history.store_reports(t, days, t)).splitlines()
+    explode = next(i for i, line in enumerate(lines) if "Generate explode(report_dates" in line)
+    assert explode < next(i for i, line in enumerate(lines) if "Join" in line)
