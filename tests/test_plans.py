@@ -3,7 +3,7 @@
 import datetime as dt
 
 from builders import data_dir
-from stockroom.operators import balances, history, reports
+from stockroom.operators import ageing, balances, history, reports
 from stockroom.plans import jobs
 from stockroom.sources.tables import Tables
 
@@ -89,3 +89,9 @@ def test_dates_of_a_history_are_multiplied_after_the_last_join(spark):
     lines = plan(history.store_reports(t, days, t)).splitlines()
     explode = next(i for i, line in enumerate(lines) if "Generate explode(report_dates" in line)
     assert explode < next(i for i, line in enumerate(lines) if "Join" in line)
+
+
+def test_continued_ages_shuffle_days_once(spark):
+    t = Tables.from_dir(spark, data_dir("sf0.001"))
+    text = plan(ageing.continue_ages(t, jobs.REPORT_DATE))
+    assert text.count("REPARTITION_BY_COL") == 1 and "Join" not in text
