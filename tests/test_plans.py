@@ -95,3 +95,9 @@ def test_continued_ages_shuffle_days_once(spark):
     t = Tables.from_dir(spark, data_dir("sf0.001"))
     text = plan(ageing.continue_ages(t, jobs.REPORT_DATE))
     assert text.count("REPARTITION_BY_COL") == 1 and "Join" not in text
+
+
+def test_search_with_many_items_leaves_out_other_movements(spark, monkeypatch):
+    monkeypatch.setattr(reports, "SEARCHED_ITEMS", 0)
+    text = plan(reports.batch_search(Tables.from_dir(spark, data_dir("sf0.001")), jobs.REPORT_DATE, "199%-0_"))
+    assert text.count("LeftSemi") >= 7
