@@ -122,15 +122,17 @@ def demand_forecast(t: Tables, as_of) -> DataFrame:
     A linear regression learns, on a log scale, how the latest four weeks followed from the 52 weeks before
     them (last four weeks, last quarter, whole year, same weeks a year ago), then looks one step ahead.
     It is fitted by Spark when the report is built; with no older sales the yearly mean is the forecast.
-    One row per store and item with a sale row in the last 364 days.
+    One row per store and item with a sale row in the last 364 days. Units are summed per four weeks first, so
+    that a task holds one exact sum at a time instead of one per four weeks of the year for each item.
     """
     block = F.floor(F.datediff(F.lit(as_of).cast("date"), "txn_date") / FORECAST_DAYS)
-    sums = [F.sum(F.when(F.col("block") == i, F.col("net"))) for i in range(FORECAST_BLOCKS + 1)]
-    blocks = recent_sales(t, as_of, FORECAST_DAYS * (FORECAST_BLOCKS + 1)).withColumn("block", block).groupBy(
-        "store_code", "barcode").agg(
-        coalesce_zero(qty(sums[0])).alias("recent_qty"),
+    sums = recent_sales(t, as_of, FORECAST_DAYS * (FORECAST_BLOCKS + 1)).groupBy(
+        "store_code", "barcode", block.alias("block")).agg(F.sum("net").alias("units"))
+    units = F.col("units").cast("double")
+    blocks = sums.groupBy("store_code", "barcode").agg(
+        coalesce_zero(qty(F.max(F.when(F.col("block") == 0, F.col("units"))))).alias("recent_qty"),
         F.min("block").alias("newest"), F.max("block").alias("oldest"),
-        *[F.coalesce(s.cast("double"), F.lit(0.0)).alias(f"b{i}") for i, s in enumerate(sums)],
+        *[F.coalesce(F.max(F.when(F.col("block") == i, units)), F.lit(0.0)).alias(f"b{i}") for i in range(FORECAST_BLOCKS + 1)],
     )
     features = VectorAssembler(inputCols=["last_block", "last_quarter", "whole_year", "year_ago"], outputCol="features")
     past = _with_lags(blocks.filter("oldest > 0"), 1).withColumn("label", F.log1p(F.greatest("b0", F.lit(0.0))))

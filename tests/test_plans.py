@@ -101,3 +101,7 @@ def test_search_with_many_items_leaves_out_other_movements(spark, monkeypatch):
     monkeypatch.setattr(reports, "SEARCHED_ITEMS", 0)
     text = plan(reports.batch_search(Tables.from_dir(spark, data_dir("sf0.001")), jobs.REPORT_DATE, "199%-0_"))
     assert text.count("LeftSemi") >= 7
+
+
+def test_forecast_sums_units_once_per_four_weeks(spark):
+    assert plan(jobs.demand_forecast(spark, data_dir("sf0.001"))).count("partial_sum(") <= 1
