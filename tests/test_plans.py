@@ -105,3 +105,13 @@ def test_search_with_many_items_leaves_out_other_movements(spark, monkeypatch):
 
 def test_forecast_sums_units_once_per_four_weeks(spark):
     assert plan(jobs.demand_forecast(spark, data_dir("sf0.001"))).count("partial_sum(") <= 1
+
+
+def _above_windows(text: str) -> list[str]:
+    lines = text.splitlines()
+    return lines[:next(i for i, line in enumerate(lines) if "Window [" in line)]
+
+
+def test_batch_totals_come_from_the_windows_themselves(spark):
+    # A grouping on top of the windows would hold every day of a task once more.
+    assert not any("Aggregate" in line for line in _above_windows(plan(jobs.batch_report(spark, data_dir("sf0.001")))))
