@@ -115,3 +115,7 @@ def _above_windows(text: str) -> list[str]:
 def test_batch_totals_come_from_the_windows_themselves(spark):
     # A grouping on top of the windows would hold every day of a task once more.
     assert not any("Aggregate" in line for line in _above_windows(plan(jobs.batch_report(spark, data_dir("sf0.001")))))
+
+
+def test_item_report_merges_stores_with_sums_of_fixed_size(spark):
+    assert "ObjectHashAggregate" not in plan(jobs.item_report(spark, data_dir("sf0.001")))
