@@ -119,3 +119,7 @@ def test_batch_totals_come_from_the_windows_themselves(spark):
 
 def test_item_report_merges_stores_with_sums_of_fixed_size(spark):
     assert "ObjectHashAggregate" not in plan(jobs.item_report(spark, data_dir("sf0.001")))
+
+
+def test_dead_stock_takes_its_totals_from_the_windows(spark):
+    assert not any("Aggregate" in line for line in _above_windows(plan(jobs.dead_stock(spark, data_dir("sf0.001")))))
