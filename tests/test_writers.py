@@ -39,6 +39,16 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def test_a_refresh_writes_new_rows_once(spark, scratch_dir):
+    """The cutoff's month keeps earlier rows in a folder of their own; the extract is published as it was staged."""
+    t = source(spark, [bought(1, on(1, 5)), bought(2, on(1, 20)), bought(3, on(2, 3))])
+    for day in (on(2, 9), on(2, 10)):  # the second one reads its source from 11 January on
+        refresh.refresh_all(spark, t, scratch_dir, day, NOW, overlap_days=29)
+    paths = refresh.published(spark, scratch_dir).paths["purchase_rcv_details"]
+    found = [(p[-10:], [r.txn_date for r in spark.read.parquet(p).collect()]) for p in paths]
+    assert sorted(found) == [("2024-01-01", [on(1, 5)]), ("2024-01-01", [on(1, 20)]), ("2024-02-01", [on(2, 3)])]
+
+
 def test_writers_keep_each_others_changes(spark, scratch_dir):
     """While one refresh runs, grants are saved and a refresh that began later is published."""
     t = source(spark, [bought(1, on(1))], user_store_access=[{"user_id": "u", "store_code": "A"}])
